@@ -31,6 +31,7 @@ def blocked(df: DataFrame, part: list[str], order: list[str], halo: int, block_s
     """
     if halo >= block_size:
         raise ValueError("halo must be smaller than the block size")
+    df = df.drop(*[c for c in ("pos", "n_rows", "last_order") if c in df.columns])
     last = order[-1]
     blk_cols = list(order[:-1]) + ["_blk"]
     key = list(part) + blk_cols
