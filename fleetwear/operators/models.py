@@ -42,7 +42,7 @@ def rul_estimator(settings: BoostSettings = BoostSettings(), label: str = "label
     return GBTRegressor(featuresCol="features_vec", labelCol=label, predictionCol="prediction",
                         maxIter=settings.max_iter, maxDepth=settings.max_depth, stepSize=settings.step_size,
                         minInstancesPerNode=settings.min_instances_per_node, featureSubsetStrategy=settings.feature_subset,
-                        maxBins=settings.max_bins, seed=settings.seed, cacheNodeIds=True, checkpointInterval=10)
+                        maxBins=settings.max_bins, seed=settings.seed)
 
 
 def failure_estimator(settings: BoostSettings = BoostSettings(), label: str = "label",
@@ -50,7 +50,7 @@ def failure_estimator(settings: BoostSettings = BoostSettings(), label: str = "l
     est = GBTClassifier(featuresCol="features_vec", labelCol=label, predictionCol="predicted_class", weightCol=weight,
                         maxIter=settings.max_iter, maxDepth=settings.max_depth, stepSize=settings.step_size,
                         minInstancesPerNode=settings.min_instances_per_node, featureSubsetStrategy=settings.feature_subset,
-                        maxBins=settings.max_bins, seed=settings.seed, cacheNodeIds=True, checkpointInterval=10)
+                        maxBins=settings.max_bins, seed=settings.seed)
     return est.setProbabilityCol("probability_vec").setRawPredictionCol("raw_vec")
 
 

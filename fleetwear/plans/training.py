@@ -149,12 +149,12 @@ def feature_importance(spark: SparkSession, data_dir: str, task: str = "forecast
 
 
 def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, patience: int = 50,
-                   first_rounds: int = 64, settings: models.BoostSettings = models.BoostSettings()) -> DataFrame:
+                   first_rounds: int = 150, settings: models.BoostSettings = models.BoostSettings()) -> DataFrame:
     """Rounds chosen by validation error with the patience rule, per task.
 
     Boosting is deterministic here (no row sampling, all features), so a longer fit repeats the
-    shorter one's trees. Fits start at ``first_rounds`` and grow only while the patience rule has
-    not yet fired, up to ``max_rounds``.
+    shorter one's trees. MLlib cannot resume boosting, so fits start at ``first_rounds`` and are
+    refitted longer only while the patience rule has not yet fired, up to ``max_rounds``.
     """
     _, tr, va = prepared_splits(spark, data_dir)
     tr = _sized(tr)
@@ -170,7 +170,7 @@ def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, pa
             best, run, metric = models.best_round(per_round, patience, max_rounds)
             if run <= rounds or rounds >= max_rounds:
                 break
-            rounds = min(max_rounds, max(2 * rounds, run))
+            rounds = min(max_rounds, max(rounds + patience, run))
         rows.append((task, best, run, metric))
     return spark.createDataFrame(rows, "task string, best_round bigint, rounds_run bigint, best_metric double")
 
