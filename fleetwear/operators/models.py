@@ -88,14 +88,19 @@ def _require(model, what: str):
 def predict_rul(model: PipelineModel | None, features: DataFrame, out: str = "prediction") -> DataFrame:
     """Unclamped remaining-life prediction per feature row; an error without a trained model."""
     scored = _require(model, "remaining-life").transform(features)
-    return scored.drop("features_vec").withColumnRenamed("prediction", out) if out != "prediction" else scored.drop("features_vec")
+    scored = scored.drop("features_vec") if "features_vec" in scored.columns else scored
+    return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
 
 
 def predict_failure(model: PipelineModel | None, features: DataFrame, out: str = "probability") -> DataFrame:
     """Probability of class 1 per feature row; an error without a trained model."""
     scored = _require(model, "failure").transform(features)
-    return scored.withColumn(out, vector_to_array("probability_vec")[1]).drop(
-        "features_vec", "probability_vec", "raw_vec", "predicted_class")
+    if "probability_vec" in scored.columns:
+        scored = scored.withColumn(out, vector_to_array("probability_vec")[1])
+    elif out != "probability":
+        scored = scored.withColumnRenamed("probability", out)
+    drop = [c for c in ("features_vec", "probability_vec", "raw_vec", "predicted_class") if c in scored.columns]
+    return scored.drop(*drop)
 
 
 def feature_importance(model: PipelineModel | None, manifest: list[str] | None = None):
