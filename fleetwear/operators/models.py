@@ -89,6 +89,7 @@ def predict_rul(model: PipelineModel | None, features: DataFrame, out: str = "pr
     """Unclamped remaining-life prediction per feature row; an error without a trained model."""
     scored = _require(model, "remaining-life").transform(features)
     scored = scored.drop("features_vec") if "features_vec" in scored.columns else scored
+    scored = scored.withColumn("prediction", F.col("prediction").cast("double"))
     return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
 
 
@@ -100,7 +101,7 @@ def predict_failure(model: PipelineModel | None, features: DataFrame, out: str =
     elif out != "probability":
         scored = scored.withColumnRenamed("probability", out)
     drop = [c for c in ("features_vec", "probability_vec", "raw_vec", "predicted_class") if c in scored.columns]
-    return scored.drop(*drop)
+    return scored.drop(*drop).withColumn(out, F.col(out).cast("double"))
 
 
 def feature_importance(model: PipelineModel | None, manifest: list[str] | None = None):
