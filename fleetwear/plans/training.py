@@ -25,21 +25,31 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def prepared_splits(spark: SparkSession, data_dir: str, cap: int = RUL_CAP) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(all feature rows, training rows, validation rows), each written to and read from the shared folder."""
+    """(all feature rows, training rows, validation rows), written to and read from the shared folder.
+
+    The feature table is written once; both splits are then written by one job as the ``split=train``
+    and ``split=validation`` partitions of ``unit_split_features``, each a complete table of its own.
+    """
     root = work_path(spark, data_dir, "tables")
     tables.write_table(history.training_features(spark, data_dir, cap), root, "train_features")
     feats = tables.read_table(spark, root, "train_features")
-    tr, va = split.train_validation(feats, split.pick_validation_units(feats))
-    tables.write_table(tr, root, "train_split")
-    tables.write_table(va, root, "val_split")
-    return feats, tables.read_table(spark, root, "train_split"), tables.read_table(spark, root, "val_split")
+    labelled = split.split_by_unit(feats, split.pick_validation_units(feats))
+    tables.write_table(labelled, root, "unit_split_features", partition_by=["split"])
+    both = tables.read_table(spark, root, "unit_split_features")
+    tr = both.filter(F.col("split") == "train").drop("split")
+    va = both.filter(F.col("split") == "validation").drop("split")
+    return feats, tr, va
 
 
 def _sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Fewer partitions for small inputs: boosting runs a job per tree level, so tiny tasks only add overhead."""
+    """Training rows cached over at least one partition per core (more for large inputs): boosting
+    aggregates split statistics per partition at every tree level, so idle cores only add time."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
     n = df.count()
-    parts = max(1, min(df.rdd.getNumPartitions(), -(-n // rows_per_partition)))
-    return df.coalesce(parts).cache()
+    parts = max(cores, -(-n // rows_per_partition))
+    if df.rdd.getNumPartitions() != parts:
+        df = df.repartition(parts)
+    return df.cache()
 
 
 def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True, run_failure: bool = True,
