@@ -85,3 +85,26 @@ def test_text_files_keep_line_numbers(spark, scratch):
     lines = text.read_text_files(spark, path)
     parsed = text.parse_readings(lines).collect()
     assert [(r["line_no"], r["cycle"]) for r in sorted(parsed, key=lambda r: r["line_no"])] == [(1, 1), (3, 2)]
+
+
+def test_histogram_quantile_interpolates_in_bucket(spark):
+    from fleetwear.operators import service
+    t = dt.datetime(2026, 1, 1)
+    lat = [0.001] * 10 + [0.2] * 10
+    log = spark.createDataFrame([(t, "POST", "/v1/score-window?x=1", "200", v, None) for v in lat] +
+                                [(t, "post ", "/v1/score-window", "503", 9.0, None)],
+                                "ts timestamp, method string, endpoint string, status string, latency double, request_id long")
+    got = service.histogram_quantile(log, 0.95, 300).first()
+    # rank 19 of 20 lies in the (0.1, 0.25] bucket holding 10 calls above a cumulative count of 10
+    assert got["n"] == 20 and abs(got["p95_latency"] - (0.1 + 0.15 * 9 / 10)) < 1e-12
+    slow = spark.createDataFrame([(t, "GET", "/x", "200", 50.0, None)], log.schema)
+    assert service.histogram_quantile(slow, 0.95, 300).first()["p95_latency"] == 10.0
+
+
+def test_request_json_round_trip(spark, scratch):
+    from fleetwear.sources import requests as req
+    rows = [(1, 3, dt.datetime(2026, 1, 1), [_reading(1), _reading(2, s5=None)])]
+    df = _request(spark, rows)
+    df.write.json(f"{scratch}/req")
+    back = req.read_request_json(spark, f"{scratch}/req")
+    assert back.schema == df.schema and back.collect() == df.collect()

@@ -81,3 +81,19 @@ def test_scoring_stream_scores_each_request_once(spark, small, scratch):
     alerts_logged = ss.stream_alert_log(spark, data)
     assert alerts_logged.count() == alerts_logged.select("request_id").distinct().count()
     assert alerts_logged.count() == want.filter("alert_level IN ('CRITICAL', 'WARNING')").count()
+
+
+def test_window_stream_keeps_latest_readings(spark, small, scratch):
+    from fleetwear.operators import features as fe
+    from fleetwear.operators.quality import current_readings
+    from fleetwear.schema import ENGINE_READINGS
+    from fleetwear.streaming import windows
+    data = os.path.join(scratch, "data")
+    raw = spark.read.schema(ENGINE_READINGS).parquet(f"{small}/engine_readings.parquet")
+    for _ in _split_into(spark, raw, f"{data}/engine_readings.parquet", 3):
+        got = windows.stream_windows(spark, data, n=30)
+    want = fe.latest_readings(current_readings(raw), n=30)
+    got_rows = {(r["engine_id"], e["cycle"], e["s2"]) for r in got.collect() for e in r["window"]}
+    want_rows = {(r["engine_id"], r["cycle"], r["s2"]) for r in want.collect()}
+    assert got_rows == want_rows
+    assert got.filter("n_readings > 30").count() == 0
