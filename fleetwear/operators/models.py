@@ -22,7 +22,8 @@ from fleetwear.schema import FAILURE_HORIZON, SEED, feature_manifest
 @dataclass(frozen=True)
 class BoostSettings:
     """Tree boosting settings. MLlib gives the first tree weight 1.0, so it needs far fewer rounds than
-    a booster that shrinks every tree; depth, rate, leaf size and seed follow the reference settings."""
+    a booster that shrinks every tree. Depth 8, rate 0.05, 20 rows per leaf and seed 42 are the model's
+    standard settings."""
 
     max_iter: int = 10
     max_depth: int = 8

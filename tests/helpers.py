@@ -18,7 +18,7 @@ def readings_frame(spark, rows):
 
 
 def random_fleet(spark, units=5, cycles=80, seed=42, wear=0.1):
-    """Seeded units with sensors N(500, 10) plus wear x cycle, as the reference's training fixture."""
+    """Seeded units with sensors N(500, 10) plus a wear term growing with the cycle."""
     rng = np.random.default_rng(seed)
     rows = []
     for u in range(1, units + 1):
