@@ -107,3 +107,14 @@ def test_latest_readings_recency(spark):
     out = fe.latest_readings(df, n=30)
     assert out.filter("engine_id = 1").count() == 30 and out.filter("engine_id = 2").count() == 2
     assert out.filter("engine_id = 1 AND recency = 1").first()["cycle"] == 40
+
+
+def test_global_positions_match_row_number(spark):
+    from fleetwear.operators import sequence
+    rows = [(u, c, {}) for u in (3, 1, 7, 2) for c in range(1, 1 + 3 * u) if c % 4 != 0]
+    df = readings_frame(spark, rows).select("engine_id", "cycle")
+    got = sequence.positions(df, [], ["engine_id", "cycle"], block_size=2)
+    want = df.withColumn("want", F.row_number().over(Window.orderBy("engine_id", "cycle")))
+    j = got.join(want, ["engine_id", "cycle"])
+    assert j.count() == df.count() and j.filter("pos != want").count() == 0
+    assert got.select("n_rows").distinct().first()[0] == df.count()
