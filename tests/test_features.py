@@ -118,3 +118,12 @@ def test_global_positions_match_row_number(spark):
     j = got.join(want, ["engine_id", "cycle"])
     assert j.count() == df.count() and j.filter("pos != want").count() == 0
     assert got.select("n_rows").distinct().first()[0] == df.count()
+
+
+def test_units_of_10_11_12_rows_and_shuffled_input(spark):
+    rows = [(u, c, {"s2": float(c * u)}) for u, n in ((1, 10), (2, 11), (3, 12)) for c in range(1, n + 1)]
+    df = readings_frame(spark, rows)
+    feats = fe.build_features(current_readings(df))
+    assert {r["engine_id"]: r["count"] for r in feats.groupBy("engine_id").count().collect()} == {2: 1, 3: 2}
+    shuffled = fe.build_features(current_readings(df.repartition(5).orderBy(F.rand(3))))
+    assert sorted(map(str, shuffled.collect())) == sorted(map(str, feats.collect()))
