@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def _sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
 
 
 def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True, run_failure: bool = True,
-                 settings: models.BoostSettings = models.BoostSettings(), horizon: int = FAILURE_HORIZON) -> DataFrame:
+                 settings: models.BoostSettings = models.BoostSettings(), horizon: int = FAILURE_HORIZON,
+                 parallel_fits: bool = True) -> DataFrame:
     """The whole training job; returns validation metrics as (task, metric, value) rows.
 
     Writes the feature table and both splits, saves the models with the manifest, saves anomaly
@@ -65,34 +67,42 @@ def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True,
     _, tr, va = prepared_splits(spark, data_dir)
     tr = _sized(tr)
     va = va.cache()
-    out, logs = [], []
-    rul_model = fail_model = None
-    if run_forecast:
+    def forecast_part():
         t0 = time.time()
-        rul_model = models.train_rul(tr, manifest, settings)
+        model = models.train_rul(tr, manifest, settings)
         fit = time.time() - t0
-        pred = models.predict_rul(rul_model, va).withColumn("actual", F.col("rul").cast("double")).cache()
+        pred = models.predict_rul(model, va).withColumn("actual", F.col("rul").cast("double")).cache()
         m = metrics.regression_metrics(pred).select("rmse", "mae", "r2")
-        out.append(m.unpivot([], ["rmse", "mae", "r2"], "metric", "value").select(F.lit("forecast").alias("task"), "metric", "value"))
-        logs.append(run_log.metric_rows(m.withColumn("training_time_seconds", F.lit(fit)), run_id, started,
-                                        "forecast", "gbt_regressor"))
-        scores = anomaly.residual_scores(pred)
-        th = anomaly.anomaly_thresholds(scores)
+        rows = m.unpivot([], ["rmse", "mae", "r2"], "metric", "value").select(F.lit("forecast").alias("task"), "metric", "value")
+        log = [run_log.metric_rows(m.withColumn("training_time_seconds", F.lit(fit)), run_id, started,
+                                   "forecast", "gbt_regressor")]
+        th = anomaly.anomaly_thresholds(anomaly.residual_scores(pred))
         calibrations.save_thresholds(th.select(F.lit(run_id).cast("bigint").alias("calibration_id"), "*"),
                                      work_path(spark, data_dir, "thresholds", "current"))
-        logs.append(run_log.metric_rows(th.toDF(*[f"threshold_{c}" for c in th.columns]), run_id, started,
-                                        "forecast", "gbt_regressor"))
-    if run_failure:
+        log.append(run_log.metric_rows(th.toDF(*[f"threshold_{c}" for c in th.columns]), run_id, started,
+                                       "forecast", "gbt_regressor"))
+        return model, rows, log
+
+    def failure_part():
         t0 = time.time()
-        fail_model = models.train_failure(tr, manifest, settings, horizon)
+        model = models.train_failure(tr, manifest, settings, horizon)
         fit = time.time() - t0
-        prob = models.predict_failure(fail_model, va).withColumn("label", fe.failure_expr("rul", horizon)).cache()
+        prob = models.predict_failure(model, va).withColumn("label", fe.failure_expr("rul", horizon)).cache()
         auc = metrics.roc_auc(prob).select(F.col("auc").alias("auc_roc"))
-        cls = metrics.classification_metrics(prob).select("f1", "precision", "recall")
-        m = auc.crossJoin(cls)
-        out.append(m.unpivot([], m.columns, "metric", "value").select(F.lit("failure").alias("task"), "metric", "value"))
-        logs.append(run_log.metric_rows(m.withColumn("training_time_seconds", F.lit(fit)), run_id, started,
-                                        "failure", "gbt_classifier"))
+        m = auc.crossJoin(metrics.classification_metrics(prob).select("f1", "precision", "recall"))
+        rows = m.unpivot([], m.columns, "metric", "value").select(F.lit("failure").alias("task"), "metric", "value")
+        log = [run_log.metric_rows(m.withColumn("training_time_seconds", F.lit(fit)), run_id, started,
+                                   "failure", "gbt_classifier")]
+        return model, rows, log
+
+    # Boosting runs one short job per tree level; fitting both models at once keeps the cores busy.
+    parts = [p for p, on in ((forecast_part, run_forecast), (failure_part, run_failure)) if on]
+    with ThreadPoolExecutor(max_workers=max(1, len(parts) if parallel_fits else 1)) as pool:
+        done = [f.result() for f in [pool.submit(p) for p in parts]]
+    rul_model = done[0][0] if run_forecast else None
+    fail_model = done[-1][0] if run_failure else None
+    out = [d[1] for d in done]
+    logs = [row for d in done for row in d[2]]
     model_store.save_models(spark, model_root(spark, data_dir), manifest, rul_model, fail_model)
     params = spark.createDataFrame([(float(settings.max_iter), float(settings.max_depth), settings.step_size,
                                      float(settings.min_instances_per_node))],
@@ -163,14 +173,14 @@ def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, pa
     """Rounds chosen by validation error with the patience rule, per task.
 
     Boosting is deterministic here (no row sampling, all features), so a longer fit repeats the
-    shorter one's trees. MLlib cannot resume boosting, so fits start at ``first_rounds`` and are
-    refitted longer only while the patience rule has not yet fired, up to ``max_rounds``.
+    shorter one's trees. MLlib cannot resume boosting, so a first fit of ``first_rounds`` is kept when
+    the patience rule fires within it; otherwise one fit of ``max_rounds`` settles the search (growing
+    in small steps would refit the same early trees many times).
     """
     _, tr, va = prepared_splits(spark, data_dir)
     tr = _sized(tr)
     va = va.cache()
-    rows = []
-    for task in ("forecast", "failure"):
+    def search(task):
         rounds = min(first_rounds, max_rounds)
         while True:
             s = models.BoostSettings(**{**settings.__dict__, "max_iter": rounds})
@@ -179,9 +189,11 @@ def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, pa
             per_round = models.rounds_metrics(model, va_rows, task)
             best, run, metric = models.best_round(per_round, patience, max_rounds)
             if run <= rounds or rounds >= max_rounds:
-                break
-            rounds = min(max_rounds, max(rounds + patience, run))
-        rows.append((task, best, run, metric))
+                return task, best, run, metric
+            rounds = max_rounds
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rows = list(pool.map(search, ("forecast", "failure")))
     return spark.createDataFrame(rows, "task string, best_round bigint, rounds_run bigint, best_metric double")
 
 
