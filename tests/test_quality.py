@@ -108,3 +108,20 @@ def test_request_json_round_trip(spark, scratch):
     df.write.json(f"{scratch}/req")
     back = req.read_request_json(spark, f"{scratch}/req")
     assert back.schema == df.schema and back.collect() == df.collect()
+
+
+def test_ingest_can_stop_on_invalid_rows(spark, small):
+    import pytest
+    from fleetwear.plans import history
+    with pytest.raises(ValueError):
+        history.ingest_training_history(spark, small, fail_on_invalid=True)
+    labelled = history.ingest_training_history(spark, small)
+    assert labelled.filter("engine_id <= 0 OR cycle <= 0").count() == 0
+    assert labelled.groupBy("engine_id").agg({"rul": "min"}).filter("`min(rul)` != 0").count() == 0
+
+
+def test_ten_readings_are_unscorable_eleven_scorable(spark):
+    t = dt.datetime(2026, 1, 1)
+    rows = [(1, 3, t, [_reading(c) for c in range(1, 11)]), (2, 3, t, [_reading(c) for c in range(1, 12)])]
+    status = {r["request_id"]: r["status"] for r in quality.request_status(_request(spark, rows)).collect()}
+    assert status == {1: "unscorable", 2: "scorable"}
