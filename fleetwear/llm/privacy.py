@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 _DIGITS = "translate(m, ' -', '')"
 _LUHN = f"""length({_DIGITS}) BETWEEN 13 AND 19 AND aggregate(transform(sequence(1, length({_DIGITS})),
-    i -> int(substring({_DIGITS}, -i, 1)) * if(i % 2 = 0, 2, 1)), 0, (s, x) -> s + x div 10 + x % 10) % 10 = 0"""
+    i -> int(substring({_DIGITS}, -i, 1)) * if(i % 2 = 0, 2, 1)), 0L, (s, x) -> s + x div 10 + x % 10) % 10 = 0"""
 _IBAN = "replace(m, ' ', '')"
 #: Country and check digits move to the end, letters count from A = 10, and the remainder by 97 must be 1.
 _MOD_97 = f"""length({_IBAN}) BETWEEN 15 AND 34 AND aggregate(transform(sequence(1, length({_IBAN})),
     i -> ascii(substring(concat(substring({_IBAN}, 5), left({_IBAN}, 4)), i, 1))), 0,
     (s, c) -> if(c >= 65, s * 100 + c - 55, s * 10 + c - 48) % 97) = 1"""
-_PART = "0*+(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_PART = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 @dataclass(frozen=True)
