@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwear.llm import exact_dedup, language, mixing, packing, privacy, simhash, substring_dedup, token_files, vector_forest
+from fleetwear.llm import exact_dedup, language, licenses, mixing, packing, privacy, simhash, substring_dedup, token_files, vector_forest
 from fleetwear.llm.staging import fresh_path, read_documents
 
 
@@ -64,3 +64,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses when repeated windows of 35 words are removed, and a digest of the rest."""
     return substring_dedup.remove_repeats(read_documents(spark, data_dir), window=35).drop("kept")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_licenses(read_documents(spark, data_dir))

@@ -46,7 +46,7 @@ class _Hashes:
     def __init__(self, words: list[bytes]):
         n = len(words)
         if len(self.powers[0]) <= n:
-            _Hashes.powers = [np.cumprod(np.concatenate([[1], np.full(2 * n, c)]).astype(np.uint64)) for c in (_STEP, _BACK)]
+            _Hashes.powers = [np.cumprod(np.append(np.ones(1, np.uint64), np.full(2 * n, c))) for c in (_STEP, _BACK)]
         own = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * self.powers[0][:n])])
 
