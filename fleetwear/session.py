@@ -27,24 +27,26 @@ def build_session(master: str = "local[*]", app: str = "fleetwear", shuffle_part
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the session names in spark.checkpoint.dir.
+    """The root folder of everything the jobs write: the one the session names in spark.checkpoint.dir.
 
-    Tables and models written by the jobs live below it, so every executor can reach them and lineage
-    can be cut by writing there. Only a local master with no folder set gets a fresh temporary one;
-    a cluster without the setting is an error rather than a silent machine-local path.
+    The root is the same in every session with the same setting, so models, logs and stream checkpoints
+    are found again after a restart. Only a local master with no folder set gets a fresh temporary one,
+    which lasts for that session; a cluster without the setting is an error rather than a silent
+    machine-local path.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
+        if not current.isDefined():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not current.isDefined():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwear-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return sc._jsc.sc().getCheckpointDir().get()
+        current = sc._jsc.sc().getCheckpointDir()
+    return current.get().rstrip("/")
 
 
 def dataset_tag(data_dir: str) -> str:
@@ -54,4 +56,4 @@ def dataset_tag(data_dir: str) -> str:
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path below the shared folder for outputs derived from ``data_dir``."""
-    return "/".join([shared_dir(spark).rstrip("/"), "fleetwear", dataset_tag(data_dir), *parts])
+    return "/".join([shared_dir(spark), "fleetwear", dataset_tag(data_dir), *parts])
