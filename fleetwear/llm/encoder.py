@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 SPLIT = re.compile(r"(?<=\S)(?= \S)")
-UNSAFE = re.compile(r"\s\s|\A\s|\s\Z")
 #: A Latin word followed by ASCII punctuation other than an apostrophe: the two never share a token.
-WORD_AND_MARKS = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\[-`{-~]\S*)")
+WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]\S*)")
+ROUND = 1_000_000  # characters whose words are looked up together
 
 
 class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` file; keeps the ids of about ``keep`` distinct pieces."""
+    """Encodes texts with a ``tokenizers`` file; keeps the ids of about ``keep`` distinct words."""
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -31,62 +32,81 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.flat = np.empty(1 << 16, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.sizes = np.zeros(1 << 16, np.int32)
-        self.used = 0
-
-    def _store(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        first, end = len(self.codes), len(self.codes) + len(pieces)
+        self.spaced: dict[str, int] = {}  # words after a space
+        self.joined: dict[str, int] = {}  # pieces without one: starts of texts, marks after a word
+        self.flat = np.empty(1 << 20, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.starts = np.zeros(1 << 18, np.int32)
+        self.sizes = np.zeros(1 << 18, np.int32)
+        self.used = self.count = 0
+
+    def _store(self, known: dict[str, int], pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        end = self.count + len(pieces)
         while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
         while end > len(self.sizes):
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         self.flat[self.used:self.used + len(ids)] = ids
-        self.sizes[first:end] = sizes
-        self.starts[first:end] = self.used + np.cumsum(sizes) - sizes
-        self.used += len(ids)
-        self.codes.update(zip(pieces, range(first, end)))
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Adds distinct unknown pieces: words apart from the marks behind them, then what joins the two."""
-        split = [m.groups() if (m := WORD_AND_MARKS.fullmatch(p)) else None for p in pieces]
-        plain = dict.fromkeys(p for p, s in zip(pieces, split) if s is None)
-        plain.update(dict.fromkeys(part for s in split if s for part in s))
-        plain = [p for p in plain if p not in self.codes]
-        for at in range(0, len(plain), 20_000):
-            part = plain[at:at + 20_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self._store(part, np.fromiter((i for x in ids for i in x), self.flat.dtype, int(sizes.sum())), sizes)
-        joined = [p for p, s in zip(pieces, split) if s]
-        if joined:
-            ids, sizes = self._look_up([part for s in split if s for part in s])
-            self._store(joined, ids, sizes.reshape(-1, 2).sum(axis=1))
-
-    def _look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
-        sizes = self.sizes[at].astype(np.int64)
-        ends = np.cumsum(sizes)
-        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(int(ends[-1]))], sizes
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text`` (unsigned 32-bit), equal to encoding it whole without special tokens."""
-        if not text:
-            return np.empty(0, np.uint32)
-        if UNSAFE.search(text):
-            pieces = SPLIT.split(text)
-        else:
-            head, *rest = text.split(" ")
-            pieces = [head, *[" " + w for w in rest]]
-        if len(self.codes) > self.keep:
+        self.sizes[self.count:end] = sizes
+        self.starts[self.count:end] = self.used + np.cumsum(sizes) - sizes
+        known.update(zip(pieces, range(self.count, end)))
+        self.used, self.count = self.used + len(ids), end
+
+    def _encode_new(self, known: dict[str, int], pieces: Iterable[str], space: str) -> None:
+        new = [p for p in dict.fromkeys(pieces) if p not in known]
+        for at in range(0, len(new), 20_000):
+            part = new[at:at + 20_000]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast([space + p for p in part], add_special_tokens=False)]
+            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+            self._store(known, part, np.fromiter((i for x in ids for i in x), self.flat.dtype, int(sizes.sum())), sizes)
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds unknown words after a space: first the words apart from the marks behind them, then what joins the two."""
+        split = [(w, m[1], m[2]) for w in words if (m := WORD_AND_MARKS.fullmatch(w))]
+        whole = {w for w, _, _ in split}
+        self._encode_new(self.spaced, [w for w in words if w not in whole] + [a for _, a, _ in split], " ")
+        self._encode_new(self.joined, [b for _, _, b in split], "")
+        if split:
+            at = np.array([c for _, a, b in split for c in (self.spaced[a], self.joined[b])])
+            self._store(self.spaced, [w for w, _, _ in split], self._gather(at), self.sizes[at].reshape(-1, 2).sum(axis=1))
+
+    def _gather(self, at: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(int(ends[-1]))]
+
+    def _round(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if self.count > self.keep:
             self._forget()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.codes]
-        if new:
-            self._learn(new)
-        return self._look_up(pieces)[0].astype(np.uint32)
+        split = [t.split(" ") for t in texts]
+        new = [w for w in dict.fromkeys(w for words in split for w in words[1:]) if w not in self.spaced]
+        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        if odd or any(words[0][-1:].isspace() or not words[0] for words in split):  # spaces next to white space
+            for k, (t, words) in enumerate(zip(texts, split)):
+                if not words[0] or words[0][-1].isspace() or not odd.isdisjoint(words[1:]):
+                    first, *rest = SPLIT.split(t)
+                    split[k] = [first, *[r[1:] for r in rest]]
+            new = [w for w in dict.fromkeys(w for words in split for w in words[1:]) if w not in self.spaced]
+        self._learn(new)
+        self._encode_new(self.joined, [words[0] for words in split], "")
+        total = sum(map(len, split))
+        find, start = self.spaced.__getitem__, self.joined
+        at = np.fromiter((c for words in split for c in (start[words[0]], *map(find, words[1:]))), np.int32, total)
+        ids = self._gather(at).astype(np.uint32)
+        sizes = np.add.reduceat(self.sizes[at], np.cumsum([0, *map(len, split[:-1])]), dtype=np.int64)
+        yield from np.split(ids, np.cumsum(sizes)[:-1])
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text (unsigned 32-bit), equal to encoding it whole without special tokens; null counts as empty."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= ROUND:
+                yield from self._round(held)
+                held, size = [], 0
+        if held:
+            yield from self._round(held)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}

@@ -32,8 +32,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataF
         encode = encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text or ""), np.uint32(end_id)).astype("<u4")
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                          for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

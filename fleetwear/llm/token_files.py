@@ -51,8 +51,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
             if out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{own}-tokens")
-            for text in batch["text"]:
-                tokens = np.append(enc.encode(text or ""), end_id).astype(kind)
+            for ids_of_text in enc.encode(batch["text"]):
+                tokens = np.append(ids_of_text, end_id).astype(kind)
                 sizes.append(len(tokens))
                 out.write(tokens.tobytes())
             ids.append(batch["doc_id"].to_numpy(np.int64))
