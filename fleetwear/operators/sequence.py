@@ -11,9 +11,13 @@ then see exactly the rows a per-unit window would see for any frame of up to ``h
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwear.session import shared_dir
+
 # Order values (cycles) per block. Large enough that a block is a sizeable task, small enough
 # that one block always fits in executor memory.
 DEFAULT_BLOCK = 65536
@@ -33,6 +37,10 @@ def _block_starts(counts: DataFrame, part: list[str], blk_cols: list[str]) -> Da
                              F.sum("_cnt").over(unit).alias("n_rows"), F.max("_bmax").over(unit).alias("last_order"))
     ranges = max(1, counts.sparkSession.sparkContext.defaultParallelism)
     ranged = counts.repartitionByRange(ranges, *blk_cols).withColumn("_g", F.spark_partition_id())
+    # Written once and read for both uses below: planned twice, each copy would sample range bounds of its own.
+    path = f"{shared_dir(counts.sparkSession)}/fleetwear/positions/{uuid.uuid4().hex}"
+    ranged.write.parquet(path)
+    ranged = counts.sparkSession.read.schema(ranged.schema).parquet(path)
     local = Window.partitionBy("_g").orderBy(*blk_cols).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local", F.coalesce(F.sum("_cnt").over(local), F.lit(0)))
     totals = ranged.groupBy("_g").agg(F.sum("_cnt").alias("_gc"), F.max("_bmax").alias("_gm"))

@@ -42,18 +42,19 @@ def upsert_batch(batch: DataFrame, root: str, batch_id: int, n_buckets: int = 64
     fresh = quality.latest_per_reading(good).withColumn("bucket", _bucket(n_buckets)).cache()
     # At most n_buckets ids: a bounded list, used as a literal filter so the scan prunes partitions.
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    table = f"{root}/table"
-    merged_in = fresh.drop("bucket")
-    if path_exists(spark, table) and touched:
-        stored = spark.read.parquet(table).filter(F.col("bucket").isin(touched)).select(KEY, ORDER, "received_at", *MEASUREMENTS)
-        merged_in = merged_in.unionByName(stored)
-    merged = quality.latest_per_reading(merged_in)
-    relabelled = labels.rul_label(merged, cap=cap).withColumn("rul", F.col("rul").cast("bigint"))
-    staged = f"{root}/staging/batch={batch_id}"
-    relabelled.select(*TABLE_COLUMNS).withColumn("bucket", _bucket(n_buckets)).write.mode("overwrite") \
-        .partitionBy("bucket").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bucket").parquet(table)
+    if touched:  # a batch without valid readings changes nothing but is logged as applied
+        table = f"{root}/table"
+        merged_in = fresh.drop("bucket")
+        if path_exists(spark, table):
+            stored = spark.read.parquet(table).filter(F.col("bucket").isin(touched)).select(KEY, ORDER, "received_at", *MEASUREMENTS)
+            merged_in = merged_in.unionByName(stored)
+        merged = quality.latest_per_reading(merged_in)
+        relabelled = labels.rul_label(merged, cap=cap).withColumn("rul", F.col("rul").cast("bigint"))
+        staged = f"{root}/staging/batch={batch_id}"
+        relabelled.select(*TABLE_COLUMNS).withColumn("bucket", _bucket(n_buckets)).write.mode("overwrite") \
+            .partitionBy("bucket").parquet(staged)
+        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("bucket").parquet(table)
     spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/applied")
     fresh.unpersist()
     return True

@@ -25,7 +25,7 @@ def graded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thresholds_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the thresholds in force, save them as a one-row record and load that record back."""
-    path = work_path(spark, data_dir, "thresholds", "current")
+    path = work_path(spark, data_dir, "thresholds", "from_calibrations")
     calibrations.save_thresholds(thresholds(spark, data_dir), path)
     return calibrations.load_thresholds(spark, path)
 

@@ -42,15 +42,13 @@ def prepared_splits(spark: SparkSession, data_dir: str, cap: int = RUL_CAP) -> t
     return feats, tr, va
 
 
-def _sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Training rows cached over at least one partition per core (more for large inputs): boosting
-    aggregates split statistics per partition at every tree level, so idle cores only add time."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n = df.count()
-    parts = max(cores, -(-n // rows_per_partition))
-    if df.rdd.getNumPartitions() != parts:
-        df = df.repartition(parts)
-    return df.cache()
+def _sized(df: DataFrame, least: int = 8, rows_per_partition: int = 200_000) -> DataFrame:
+    """Training rows cached in partitions that depend on the rows alone: at least ``least``, placed by key and sorted.
+
+    Boosting samples rows for its split points partition by partition, so any other layout would give another
+    model when the cluster or the shuffle settings change."""
+    parts = max(least, -(-df.count() // rows_per_partition))
+    return df.repartition(parts, KEY, ORDER).sortWithinPartitions(KEY, ORDER).cache()
 
 
 def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True, run_failure: bool = True,
@@ -203,11 +201,15 @@ def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, data_dir, "models_roundtrip")
     version = model_store.save_models(spark, root, ms.manifest, ms.rul, ms.failure)
     back = model_store.load_models(spark, root, version)
-    feats = history.training_features(spark, data_dir).limit(50)
-    a = models.predict_rul(ms.rul, feats).select(KEY, ORDER, F.col("prediction").alias("a"))
-    b = models.predict_rul(back.rul, feats).select(KEY, ORDER, F.col("prediction").alias("b"))
-    same = a.join(b, [KEY, ORDER]).agg(F.coalesce(F.max(F.abs(F.col("a") - F.col("b"))), F.lit(0.0))).first()[0] == 0.0
-    rows = [(version, "rul", back.rul is not None, same), (version, "failure", back.failure is not None, True),
+    feats = history.training_features(spark, data_dir)
+    # Both models add their column to the same rows, so nothing has to be joined to compare them.
+    rul = models.predict_rul(ms.rul, feats).select(*feats.columns, F.col("prediction").alias("before"))
+    failure = models.predict_failure(ms.failure, feats).select(*feats.columns, F.col("probability").alias("before"))
+    differs = F.count_if(~F.col("before").eqNullSafe(F.col("after")))
+    same_rul = models.predict_rul(back.rul, rul).withColumn("after", F.col("prediction")).agg(differs).first()[0] == 0
+    same_failure = models.predict_failure(back.failure, failure).withColumn("after", F.col("probability")).agg(
+        differs).first()[0] == 0
+    rows = [(version, "rul", back.rul is not None, same_rul), (version, "failure", back.failure is not None, same_failure),
             (version, "manifest", len(back.manifest) == len(ms.manifest), back.manifest == ms.manifest)]
     return spark.createDataFrame(rows, "version string, part string, present boolean, matches boolean")
 

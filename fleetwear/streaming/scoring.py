@@ -27,7 +27,7 @@ class _Models:
     def get(self) -> model_store.ModelSet:
         latest = model_store.latest_version(self.spark, self.root)
         if self.current is None or latest != self.current.version:
-            self.current = model_store.load_models(self.spark, self.root, latest)
+            self.current = model_store.load_models(self.spark, self.root)
         return self.current
 
 
@@ -41,11 +41,14 @@ def score_stream(requests: DataFrame, model_root: str, thresholds: DataFrame, ou
     def write(batch: DataFrame, batch_id: int):
         fresh = distinct_requests(batch)
         if path_exists(spark, out):
-            done = spark.read.parquet(out).filter(F.col("batch") != batch_id).select("request_id")
+            # An explicit schema: the table may hold no row yet.
+            done = spark.read.schema("request_id bigint, batch bigint").parquet(out).filter(F.col("batch") != batch_id).select("request_id")
             fresh = fresh.join(done, "request_id", "left_anti")
         ms = models.get()
         scored = scoring.score_windows(fresh, ms.rul, ms.failure, thresholds).withColumn("batch", F.lit(batch_id))
         scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
+        if not path_exists(spark, f"{out}/batch={batch_id}"):
+            return  # every request of the batch was scored before
         result = spark.read.parquet(f"{out}/batch={batch_id}")
         alert_sink.append_alerts(alerts.actionable(result.filter(F.col("status") == "scored")), alert_log, batch_id)
 

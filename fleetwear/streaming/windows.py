@@ -31,7 +31,7 @@ def as_requests(buffer: DataFrame) -> DataFrame:
     """Buffered readings as one request-shaped row per engine (window ordered by cycle)."""
     elem = F.struct(*[F.col(c) for c in [ORDER] + MEASUREMENTS])
     g = buffer.groupBy(KEY).agg(F.array_sort(F.collect_list(elem)).alias("window"), F.max(ORDER).alias("last_cycle"))
-    return g.select(F.xxhash64(F.col(KEY), F.col("last_cycle")).alias("request_id"), KEY, "last_cycle",
+    return g.select(F.xxhash64(F.col(KEY), F.col("window")).alias("request_id"), KEY, "last_cycle",
                     F.size("window").cast("bigint").alias("n_readings"), "window")
 
 
@@ -44,9 +44,12 @@ def update_buffers(batch: DataFrame, root: str, batch_id: int, n: int = 30, n_bu
     fresh = quality.latest_per_reading(good).withColumn("bucket", _bucket(n_buckets)).cache()
     # At most n_buckets ids: a bounded list used as a literal filter, so the scan prunes partitions.
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+    if not touched:  # no valid reading in this batch
+        fresh.unpersist()
+        return
     table = f"{root}/buffers"
     merged_in = fresh.select(*BUFFER_COLUMNS)
-    if path_exists(spark, table) and touched:
+    if path_exists(spark, table):
         merged_in = merged_in.unionByName(spark.read.parquet(table).filter(F.col("bucket").isin(touched))
                                           .select(*BUFFER_COLUMNS))
     merged = quality.latest_per_reading(merged_in)
