@@ -16,6 +16,7 @@ import numpy as np
 SPLIT = re.compile(r"(?<=\S)(?= \S)")
 #: A Latin word followed by ASCII punctuation other than an apostrophe: the two never share a token.
 WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]\S*)")
+TOGETHER = 2_000  # words of letters encoded as one text
 ROUND = 1_000_000  # characters whose words are looked up together
 
 
@@ -28,6 +29,10 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        names = self.tokenizer.get_vocab()
+        self.marks_end = any(n.endswith("</w>") and len(n) > 6 for n in names)  # or the space before a word starts its first token
+        self.marked = np.zeros(max(names.values()) + 1, bool)
+        self.marked[[i for n, i in names.items() if (n.endswith("</w>") if self.marks_end else n.startswith("Ġ"))]] = True
         self.keep = keep
         self._forget()
 
@@ -54,12 +59,26 @@ class PieceEncoder:
 
     def _encode_new(self, known: dict[str, int], pieces: Iterable[str], space: str) -> None:
         new = [p for p in dict.fromkeys(pieces) if p not in known]
+        letters = [p for p in new if p.isalpha()] if space else []
+        for at in range(0, len(letters), TOGETHER):
+            self._encode_letters(known, letters[at:at + TOGETHER])
+        new = [p for p in new if p not in known] if letters else new
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             ids = [e.ids for e in self.tokenizer.encode_batch_fast([space + p for p in part], add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int32, len(ids))
             self._store(known, part, np.fromiter((i for x in ids for i in x), self.flat.dtype, int(sizes.sum())), sizes)
 
+    def _encode_letters(self, known: dict[str, int], words: list[str]) -> None:
+        """Encodes words as one text, which is faster than one by one, and cuts the ids where a word begins or ends.
+
+        Stores nothing if the marks do not show one unit per word, as when lower case adds an accent to a letter.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids)
+        marks = np.flatnonzero(self.marked[ids])
+        if len(marks) == len(words):
+            self._store(known, words, ids, np.diff(marks, prepend=-1) if self.marks_end else np.diff(marks, append=len(ids)))
+
     def _learn(self, words: list[str]) -> None:
         """Adds unknown words after a space: first the words apart from the marks behind them, then what joins the two."""
         split = [(w, m[1], m[2]) for w in words if (m := WORD_AND_MARKS.fullmatch(w))]
