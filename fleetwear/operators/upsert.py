@@ -1,67 +1,71 @@
 """Merging newly received readings into the labelled reading table.
 
-The table is partitioned by a hash bucket of engine_id, so a batch rewrites only the buckets holding
-the engines it touches; all rows of an engine share a bucket, which lets remaining life be relabelled
-per engine inside it. Each batch is merged with the same rule as a full load (latest arrival wins,
-ties to the smallest measurements), so applying batches in any split equals loading everything at once
-and re-applying a batch changes nothing. Merged buckets are staged first and then swapped in with a
-dynamic partition overwrite; applied batch ids are logged, so a restarted job skips finished batches.
+Each batch is written once, as a part of its own, so its cost depends on the batch and not on the table. Reading the
+table merges the parts by the rule of a full load (latest arrival wins, ties to the smallest measurements) and labels
+remaining life from each engine's last cycle; applying batches in any split therefore equals loading everything at once.
+``compact`` merges the parts into one from time to time, to keep reads cheap.
+
+A part counts only once the log names it. A job that stops earlier leaves a part that nobody reads, and its batch is
+written anew; no step changes or deletes what is stored. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.operators import labels, quality
-from fleetwear.schema import KEY, MEASUREMENTS, ORDER, RUL_CAP
+from fleetwear.schema import ENGINE_READINGS, KEY, MEASUREMENTS, ORDER, RUL_CAP
 from fleetwear.sources.tables import path_exists
 
-TABLE_COLUMNS = [KEY, ORDER, "received_at"] + MEASUREMENTS + ["rul"]
+STORED = [KEY, ORDER, "received_at"] + MEASUREMENTS
+TABLE_COLUMNS = STORED + ["rul"]
+LOG = "batch_id bigint, part string, live boolean"
+
 
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{root}/log"
+    return spark.read.schema(LOG).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], LOG)
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
 
+def _live_parts(spark: SparkSession, root: str) -> DataFrame:
+    return _log(spark, root).groupBy("part").agg(F.every("live").alias("live")).filter("live").select("part")
 
-def applied_batches(spark: SparkSession, root: str) -> set[int]:
-    path = f"{root}/applied"
-    if not path_exists(spark, path):
-        return set()
-    return {r["batch_id"] for r in spark.read.schema("batch_id bigint").parquet(path).collect()}
 
+def _merged(spark: SparkSession, root: str) -> DataFrame:
+    """The current reading of each engine and cycle over all live parts."""
+    schema = spark.createDataFrame([], ENGINE_READINGS).select(*STORED).schema.add("part", "string")
+    parts = spark.read.schema(schema).parquet(f"{root}/parts")
+    return quality.latest_per_reading(parts.join(_live_parts(spark, root), "part", "left_semi"))
 
-def upsert_batch(batch: DataFrame, root: str, batch_id: int, n_buckets: int = 64, cap: int = RUL_CAP) -> bool:
+
+def upsert_batch(batch: DataFrame, root: str, batch_id: int) -> bool:
     """Apply one batch of raw readings to the table under ``root``; False when it was applied before."""
     spark = batch.sparkSession
-    if batch_id in applied_batches(spark, root):
+    if not _log(spark, root).filter(F.col("batch_id") == batch_id).isEmpty():
         return False
     good, bad = quality.split_quarantine(batch)
-    bad.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch").parquet(f"{root}/quarantine")
-    fresh = quality.latest_per_reading(good).withColumn("bucket", _bucket(n_buckets)).cache()
-    # At most n_buckets ids: a bounded list, used as a literal filter so the scan prunes partitions.
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if touched:  # a batch without valid readings changes nothing but is logged as applied
-        table = f"{root}/table"
-        merged_in = fresh.drop("bucket")
-        if path_exists(spark, table):
-            stored = spark.read.parquet(table).filter(F.col("bucket").isin(touched)).select(KEY, ORDER, "received_at", *MEASUREMENTS)
-            merged_in = merged_in.unionByName(stored)
-        merged = quality.latest_per_reading(merged_in)
-        relabelled = labels.rul_label(merged, cap=cap).withColumn("rul", F.col("rul").cast("bigint"))
-        staged = f"{root}/staging/batch={batch_id}"
-        relabelled.select(*TABLE_COLUMNS).withColumn("bucket", _bucket(n_buckets)).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(table)
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{root}/applied")
-    fresh.unpersist()
+    part = uuid.uuid4().hex
+    bad.write.parquet(f"{root}/quarantine/part={part}")
+    quality.latest_per_reading(good).select(*STORED).write.parquet(f"{root}/parts/part={part}")
+    spark.createDataFrame([(batch_id, part, True)], LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
     return True
 
 
-def read_upserted(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/table").select(*TABLE_COLUMNS)
+def compact(spark: SparkSession, root: str) -> None:
+    """Merge all parts into a new one that takes their place; the log switches over in a single file."""
+    part = uuid.uuid4().hex
+    _merged(spark, root).select(*STORED).write.parquet(f"{root}/parts/part={part}")
+    old = _live_parts(spark, root).select(F.lit(None).cast("bigint").alias("batch_id"), "part", F.lit(False).alias("live"))
+    old.union(spark.createDataFrame([(None, part, True)], LOG)).coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
+def read_upserted(spark: SparkSession, root: str, cap: int = RUL_CAP) -> DataFrame:
+    """The labelled table: one row per engine and cycle, with rul = least(last cycle - cycle, cap)."""
+    labelled = labels.rul_label(_merged(spark, root), cap=cap)
+    return labelled.withColumn("rul", F.col("rul").cast("bigint")).select(*TABLE_COLUMNS)
 
 
 def arrival_batches(raw: DataFrame, n_batches: int, arrival: str = "received_at") -> list[DataFrame]:
