@@ -127,6 +127,15 @@ def rounds_metrics(model: PipelineModel, validation: DataFrame, task: str) -> li
     return [float(x) / 2.0 for x in booster.evaluateEachIteration(vec.withColumn("weight", F.lit(1.0)))]
 
 
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model as it was after its first ``rounds`` boosting rounds."""
+    booster = model.stages[-1]
+    fitted = booster._java_obj
+    short = booster._new_java_obj(fitted.getClass().getName(), booster.uid, fitted.trees()[:rounds],
+                                  fitted.treeWeights()[:rounds])
+    return PipelineModel([*model.stages[:-1], booster._copyValues(type(booster)(short))])
+
+
 def best_round(metrics: list[float], patience: int = 50, max_rounds: int | None = None) -> tuple[int, int, float]:
     """(best_round, rounds_run, best_metric): the earliest lowest metric within the patience rule."""
     max_rounds = max_rounds or len(metrics)

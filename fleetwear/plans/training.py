@@ -168,7 +168,7 @@ def feature_importance(spark: SparkSession, data_dir: str, task: str = "forecast
 
 def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, patience: int = 50,
                    first_rounds: int = 150, settings: models.BoostSettings = models.BoostSettings()) -> DataFrame:
-    """Rounds chosen by validation error with the patience rule, per task.
+    """Rounds chosen by validation error with the patience rule, per task; saves both models cut back to their best round.
 
     Boosting is deterministic here (no row sampling, all features), so a longer fit repeats the
     shorter one's trees. MLlib cannot resume boosting, so a first fit of ``first_rounds`` is kept when
@@ -187,12 +187,15 @@ def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, pa
             per_round = models.rounds_metrics(model, va_rows, task)
             best, run, metric = models.best_round(per_round, patience, max_rounds)
             if run <= rounds or rounds >= max_rounds:
-                return task, best, run, metric
+                return (task, best, run, metric), models.first_rounds(model, best)
             rounds = max_rounds
 
     with ThreadPoolExecutor(max_workers=2) as pool:
-        rows = list(pool.map(search, ("forecast", "failure")))
-    return spark.createDataFrame(rows, "task string, best_round bigint, rounds_run bigint, best_metric double")
+        (forecast, rul), (failure, fail) = pool.map(search, ("forecast", "failure"))
+    model_store.save_models(spark, work_path(spark, data_dir, "models_best"), feature_manifest(), rul, fail)
+    tr.unpersist()
+    va.unpersist()
+    return spark.createDataFrame([forecast, failure], "task string, best_round bigint, rounds_run bigint, best_metric double")
 
 
 def model_io(spark: SparkSession, data_dir: str) -> DataFrame:

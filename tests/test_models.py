@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from fleetwear.operators import features as fe
 from fleetwear.operators import metrics, models, split
 from fleetwear.operators.quality import current_readings
+from fleetwear.plans import training
 from fleetwear.schema import feature_manifest
+from fleetwear.session import work_path
 from fleetwear.sources import model_store
 from helpers import random_fleet
 
@@ -67,3 +69,28 @@ def test_validation_units_are_reproducible_and_sized(spark, fleet):
     assert a == b and len(a) == 2
     audit = split.split_audit(rows, tr, va).first()
     assert (audit["n_engines"], audit["n_overlap"], audit["n_missing"], audit["n_validation"]) == (10, 0, 0, 2)
+
+
+def test_a_model_cut_back_equals_a_shorter_fit(spark, fleet, scratch):
+    tr, va = fleet
+    short = models.BoostSettings(max_iter=2, max_depth=4)
+    rul = models.first_rounds(models.train_rul(tr, settings=SETTINGS), 2)
+    failure = models.first_rounds(models.train_failure(tr, settings=SETTINGS), 2)
+    model_store.save_models(spark, f"{scratch}/best", feature_manifest(), rul=rul, failure=failure)
+    kept = model_store.load_models(spark, f"{scratch}/best")
+
+    def values(rows, column):
+        return {(r["engine_id"], r["cycle"]): r[column] for r in rows.select("engine_id", "cycle", column).collect()}
+
+    assert values(models.predict_rul(kept.rul, va), "prediction") == values(
+        models.predict_rul(models.train_rul(tr, settings=short), va), "prediction")
+    assert values(models.predict_failure(kept.failure, va), "probability") == values(
+        models.predict_failure(models.train_failure(tr, settings=short), va), "probability")
+
+
+def test_the_best_round_of_a_search_is_kept(spark, small):
+    found = {r["task"]: r for r in training.best_iteration(
+        spark, small, max_rounds=4, patience=2, settings=models.BoostSettings(max_depth=3)).collect()}
+    kept = model_store.load_models(spark, work_path(spark, small, "models_best"))
+    assert kept.rul.stages[-1].getNumTrees == found["forecast"]["best_round"]
+    assert kept.failure.stages[-1].getNumTrees == found["failure"]["best_round"]
