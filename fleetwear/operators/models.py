@@ -22,10 +22,10 @@ from fleetwear.schema import FAILURE_HORIZON, SEED, feature_manifest
 @dataclass(frozen=True)
 class BoostSettings:
     """Tree boosting settings. MLlib gives the first tree weight 1.0, so it needs far fewer rounds than
-    a booster that shrinks every tree. Depth 8, rate 0.05, 20 rows per leaf and seed 42 are the model's
+    a booster that shrinks every tree: validation error hardly falls after 40. Depth 8, rate 0.05, 20 rows per leaf and seed 42 are the model's
     standard settings."""
 
-    max_iter: int = 10
+    max_iter: int = 40
     max_depth: int = 8
     step_size: float = 0.05
     min_instances_per_node: int = 20
@@ -145,4 +145,4 @@ def best_round(metrics: list[float], patience: int = 50, max_rounds: int | None
             best, best_i = m, i
         if i - best_i >= patience:
             break
-    return best_i, min(max_rounds, best_i + patience), best
+    return best_i or len(metrics), min(max_rounds, (best_i or len(metrics)) + patience), best

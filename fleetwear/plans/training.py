@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,54 +26,78 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, data_dir, "models")
 
 
-def prepared_splits(spark: SparkSession, data_dir: str, cap: int = RUL_CAP) -> tuple[DataFrame, DataFrame, DataFrame]:
+def prepared_splits(spark: SparkSession, data_dir: str, cap: int = RUL_CAP, readings: DataFrame | None = None,
+                    name: str = "training_features") -> tuple[DataFrame, DataFrame, DataFrame]:
     """(all feature rows, training rows, validation rows), written to and read from the shared folder.
 
-    The feature table is written once; both splits are then written by one job as the ``split=train``
-    and ``split=validation`` partitions of ``unit_split_features``, each a complete table of its own.
+    The validation units are drawn from narrow keys, so the wide rows are written once: as the ``split=train`` and
+    ``split=validation`` partitions of one table, each a complete table of its own. ``readings`` default to all current ones.
     """
+    readings = history.current(spark, data_dir) if readings is None else readings
+    units = split.pick_validation_units(history.split_rows(readings))
     root = work_path(spark, data_dir, "tables")
-    tables.write_table(history.training_features(spark, data_dir, cap), root, "train_features")
-    feats = tables.read_table(spark, root, "train_features")
-    labelled = split.split_by_unit(feats, split.pick_validation_units(feats))
-    tables.write_table(labelled, root, "unit_split_features", partition_by=["split"])
-    both = tables.read_table(spark, root, "unit_split_features")
+    tables.write_table(split.split_by_unit(fe.build_features(readings, cap=cap), units), root, name, partition_by=["split"])
+    both = tables.read_table(spark, root, name)
     tr = both.filter(F.col("split") == "train").drop("split")
     va = both.filter(F.col("split") == "validation").drop("split")
-    return feats, tr, va
+    return both.drop("split"), tr, va
 
 
-def _sized(df: DataFrame, least: int = 8, rows_per_partition: int = 200_000) -> DataFrame:
-    """Training rows cached in partitions that depend on the rows alone: at least ``least``, placed by key and sorted.
+def sized(df: DataFrame, most: int = 8, least_rows: int = 5_000, rows_per_partition: int = 200_000) -> DataFrame:
+    """Training rows cached in partitions that depend on the rows alone, placed by key and sorted.
 
     Boosting samples rows for its split points partition by partition, so any other layout would give another
-    model when the cluster or the shuffle settings change."""
-    parts = max(least, -(-df.count() // rows_per_partition))
+    model when the cluster or the shuffle settings change. Each tree level is a job of its own: few rows are
+    quicker in few partitions, up to ``most``, beyond which a partition holds ``rows_per_partition``."""
+    rows = df.count()
+    parts = max(1, min(most, rows // least_rows), -(-rows // rows_per_partition))
     return df.repartition(parts, KEY, ORDER).sortWithinPartitions(KEY, ORDER).cache()
 
 
+def fit_best_round(task: str, tr: DataFrame, va: DataFrame, settings: models.BoostSettings = models.BoostSettings(),
+                   max_rounds: int | None = None, patience: int = 50, horizon: int = FAILURE_HORIZON):
+    """(model cut back to its best round, best round, rounds run, best metric) for ``task``, forecast or failure.
+
+    Boosts ``settings.max_iter`` rounds and judges each on the validation rows. Boosting is deterministic (no row
+    sampling, all features), so a longer fit repeats the shorter one's trees; MLlib cannot resume one. Only where
+    the patience rule has not fired by then and ``max_rounds`` allows more, one fit of ``max_rounds`` settles it.
+    """
+    rounds = settings.max_iter
+    max_rounds = max_rounds or rounds
+    while True:
+        now = replace(settings, max_iter=min(rounds, max_rounds))
+        if task == "forecast":
+            model, judged = models.train_rul(tr, settings=now), models.rul_training_rows(va)
+        else:
+            model, judged = models.train_failure(tr, settings=now, horizon=horizon), models.failure_training_rows(va, horizon=horizon)
+        best, run, metric = models.best_round(models.rounds_metrics(model, judged, task), patience, max_rounds)
+        if run <= rounds or rounds >= max_rounds:
+            return models.first_rounds(model, best), best, run, metric
+        rounds = max_rounds
+
+
 def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True, run_failure: bool = True,
                  settings: models.BoostSettings = models.BoostSettings(), horizon: int = FAILURE_HORIZON,
                  parallel_fits: bool = True) -> DataFrame:
     """The whole training job; returns validation metrics as (task, metric, value) rows.
 
-    Writes the feature table and both splits, saves the models with the manifest, saves anomaly
+    Writes the feature table and both splits, keeps each model's best round by validation error, saves the models with the manifest, saves anomaly
     thresholds from validation residual scores (when the regressor runs) and appends to the run log.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = time.time_ns() // 1000
     manifest = feature_manifest()
     _, tr, va = prepared_splits(spark, data_dir)
-    tr = _sized(tr)
+    tr = sized(tr)
     va = va.cache()
     def forecast_part():
         t0 = time.time()
-        model = models.train_rul(tr, manifest, settings)
+        model, kept, _, _ = fit_best_round("forecast", tr, va, settings)
         fit = time.time() - t0
         pred = models.predict_rul(model, va).withColumn("actual", F.col("rul").cast("double")).cache()
         m = metrics.regression_metrics(pred).select("rmse", "mae", "r2")
         rows = m.unpivot([], ["rmse", "mae", "r2"], "metric", "value").select(F.lit("forecast").alias("task"), "metric", "value")
-        log = [run_log.metric_rows(m.withColumn("training_time_seconds", F.lit(fit)), run_id, started,
+        log = [run_log.metric_rows(m.withColumns({"training_time_seconds": F.lit(fit), "best_round": F.lit(float(kept))}), run_id, started,
                                    "forecast", "gbt_regressor")]
         th = anomaly.anomaly_thresholds(anomaly.residual_scores(pred))
         calibrations.save_thresholds(th.select(F.lit(run_id).cast("bigint").alias("calibration_id"), "*"),
@@ -83,13 +108,13 @@ def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True,
 
     def failure_part():
         t0 = time.time()
-        model = models.train_failure(tr, manifest, settings, horizon)
+        model, kept, _, _ = fit_best_round("failure", tr, va, settings, horizon=horizon)
         fit = time.time() - t0
         prob = models.predict_failure(model, va).withColumn("label", fe.failure_expr("rul", horizon)).cache()
         auc = metrics.roc_auc(prob).select(F.col("auc").alias("auc_roc"))
         m = auc.crossJoin(metrics.classification_metrics(prob).select("f1", "precision", "recall"))
         rows = m.unpivot([], m.columns, "metric", "value").select(F.lit("failure").alias("task"), "metric", "value")
-        log = [run_log.metric_rows(m.withColumn("training_time_seconds", F.lit(fit)), run_id, started,
+        log = [run_log.metric_rows(m.withColumns({"training_time_seconds": F.lit(fit), "best_round": F.lit(float(kept))}), run_id, started,
                                    "failure", "gbt_classifier")]
         return model, rows, log
 
@@ -134,7 +159,7 @@ def trained_models(spark: SparkSession, data_dir: str, require=("rul", "failure"
 def train_rul(spark: SparkSession, data_dir: str, settings: models.BoostSettings = models.BoostSettings()) -> DataFrame:
     """Fit the regressor on training units, save it with the manifest, return validation predictions."""
     _, tr, va = prepared_splits(spark, data_dir)
-    model = models.train_rul(_sized(tr), feature_manifest(), settings)
+    model = fit_best_round("forecast", sized(tr), va, settings)[0]
     model_store.save_models(spark, work_path(spark, data_dir, "models_rul"), feature_manifest(), rul=model)
     pred = models.predict_rul(model, va)
     return pred.select(KEY, ORDER, F.col("rul").cast("double").alias("actual"), "prediction")
@@ -144,7 +169,7 @@ def train_failure(spark: SparkSession, data_dir: str, settings: models.BoostSett
                   horizon: int = FAILURE_HORIZON) -> DataFrame:
     """Fit the weighted classifier on training units, save it, return validation probabilities."""
     _, tr, va = prepared_splits(spark, data_dir)
-    model = models.train_failure(_sized(tr), feature_manifest(), settings, horizon)
+    model = fit_best_round("failure", sized(tr), va, settings, horizon=horizon)[0]
     model_store.save_models(spark, work_path(spark, data_dir, "models_failure"), feature_manifest(), failure=model)
     prob = models.predict_failure(model, va)
     return prob.select(KEY, ORDER, fe.failure_expr("rul", horizon).alias("label"), "probability")
@@ -170,32 +195,18 @@ def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, pa
                    first_rounds: int = 150, settings: models.BoostSettings = models.BoostSettings()) -> DataFrame:
     """Rounds chosen by validation error with the patience rule, per task; saves both models cut back to their best round.
 
-    Boosting is deterministic here (no row sampling, all features), so a longer fit repeats the
-    shorter one's trees. MLlib cannot resume boosting, so a first fit of ``first_rounds`` is kept when
-    the patience rule fires within it; otherwise one fit of ``max_rounds`` settles the search (growing
-    in small steps would refit the same early trees many times).
-    """
+    A first fit of ``first_rounds`` is kept when the patience rule fires within it."""
     _, tr, va = prepared_splits(spark, data_dir)
-    tr = _sized(tr)
+    tr = sized(tr)
     va = va.cache()
-    def search(task):
-        rounds = min(first_rounds, max_rounds)
-        while True:
-            s = models.BoostSettings(**{**settings.__dict__, "max_iter": rounds})
-            model = models.train_rul(tr, settings=s) if task == "forecast" else models.train_failure(tr, settings=s)
-            va_rows = models.rul_training_rows(va) if task == "forecast" else models.failure_training_rows(va)
-            per_round = models.rounds_metrics(model, va_rows, task)
-            best, run, metric = models.best_round(per_round, patience, max_rounds)
-            if run <= rounds or rounds >= max_rounds:
-                return (task, best, run, metric), models.first_rounds(model, best)
-            rounds = max_rounds
-
+    first = replace(settings, max_iter=min(first_rounds, max_rounds))
     with ThreadPoolExecutor(max_workers=2) as pool:
-        (forecast, rul), (failure, fail) = pool.map(search, ("forecast", "failure"))
+        (rul, *forecast), (fail, *failure) = pool.map(
+            lambda task: fit_best_round(task, tr, va, first, max_rounds, patience), ("forecast", "failure"))
     model_store.save_models(spark, work_path(spark, data_dir, "models_best"), feature_manifest(), rul, fail)
     tr.unpersist()
     va.unpersist()
-    return spark.createDataFrame([forecast, failure], "task string, best_round bigint, rounds_run bigint, best_metric double")
+    return spark.createDataFrame([("forecast", *forecast), ("failure", *failure)], "task string, best_round bigint, rounds_run bigint, best_metric double")
 
 
 def model_io(spark: SparkSession, data_dir: str) -> DataFrame:
