@@ -20,6 +20,7 @@ from fleetwear.llm.staging import stage
 
 CHECKS = [sum(1 << (p - 1) for p in range(1, 32) if p >> j & 1) for j in range(5)]  # of the 31-bit Hamming code
 BLOCK = 1 << 16
+SPREAD = 20_000  # fingerprints copied to their anchors by one task
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -63,6 +64,8 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
         raise ValueError("the anchors find all pairs up to a distance of 3 bits")
     half = F.explode(F.expr("array(struct(0 AS side, print & 2147483647L AS bits), "
                             "struct(1 AS side, shiftrightunsigned(print, 32) & 2147483647L AS bits))"))
+    # A fingerprint takes 8 bytes but becomes over 30 rows, so a file's worth of them is too much for one task.
+    prints = prints.repartition(1 + prints.count() // SPREAD, "print")
     syndrome, anchors = _anchors("bits")
     filed = prints.select("print", half.alias("h")).select("print", "h.side", "h.bits").withColumn(
         "s", F.expr(syndrome)).select("print", "side", F.expr(anchors).alias("at"))
