@@ -277,3 +277,20 @@ def test_pipeline_stages_keep_the_columns(spark, docs, none):
             now = apply(spark, now, "")
             assert now.columns == docs.columns, name
         assert (pipeline.STAGES[-1][1](spark, now, "").count() > 0) == (start is docs)
+@pytest.mark.parametrize("part", [150, 8192])
+def test_large_groups_of_close_vectors_keep_their_links(spark, monkeypatch, part):
+    monkeypatch.setattr(vector_forest, "LEAF", 60)
+    monkeypatch.setattr(vector_forest, "PART", part)
+    monkeypatch.setattr(vector_forest, "BLOCK", 70)
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal(16)
+    vectors = np.concatenate([centre + 0.12 * rng.standard_normal((600, 16)), rng.standard_normal((500, 16))])
+    got = {r["vec_id"]: r for r in vector_forest.near_duplicate_vectors(spark.createDataFrame(
+        [(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    found = np.array([got[k]["n_links"] for k in range(len(vectors))])
+    assert want[:600].min() > 500 and (found <= want).all() and found.sum() >= 0.99 * want.sum()
+    assert {got[k]["component_id"] for k in range(600)} == {0}
+
+
