@@ -147,11 +147,14 @@ def fit(samples: dict[str, list[str]], characters: int = 30_000, alphabet: int =
 
 
 def fit_on(labelled: DataFrame, rows: int = 150, characters: int = 30_000) -> LanguageModel:
-    """Fits on ``labelled`` (text, lang): of each language, the ``rows`` texts of at least 40 characters that come
-    first by hash, and no more than ``characters`` characters of them. Rows without text or language are ignored."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.select("text", "lang").filter("lang IS NOT NULL AND length(text) >= 40").withColumn(
-        "n", F.row_number().over(first)).filter(F.col("n") <= rows).select("lang", F.substring("text", 1, characters).alias("text"), "n")
+    """Fits on ``labelled`` (text, lang): of each language, the ``rows`` different texts of at least 40 characters that
+    come first by hash, and no more than ``characters`` characters of them. Rows without text or language are ignored."""
+    texts = labelled.select("text", "lang").filter("lang IS NOT NULL AND length(text) >= 40").withColumn("hash", F.xxhash64("text"))
+    # Copies count once, and only hashes are shuffled to find the first texts.
+    first = texts.select("lang", "hash").distinct().withColumn(
+        "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).filter(F.col("n") <= rows)
+    sample = texts.join(F.broadcast(first), ["lang", "hash"]).groupBy("lang", "n").agg(
+        F.min(F.substring("text", 1, characters)).alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda r: (r["lang"], r["n"])):
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -207,6 +207,16 @@ def test_language_of_odd_texts(docs, none):
     assert language.predict_languages(none).count() == 0
 
 
+def test_a_text_with_many_copies_does_not_fill_the_language_sample(spark):
+    rng = random.Random(2)
+    words = {lang: ["".join(rng.choices(letters, k=6)) for _ in range(300)] for lang, letters in (("aa", "abcdefgh"), ("bb", "abcdefgh"))}
+    rows = [(" ".join(rng.choices(words[lang], k=60)), lang) for lang in words for _ in range(20)]
+    copied = [(text, lang) for text, lang in rows if lang == "aa" for _ in range(10)]
+    model = language.fit_on(spark.createDataFrame([*rows, *copied], "text string, lang string"), rows=20)
+    alone = language.fit_on(spark.createDataFrame(rows, "text string, lang string"), rows=20)
+    assert np.array_equal(model.moves, alone.moves)
+
+
 def test_mixture_reaches_its_targets(docs, none):
     got = mixing.mix(docs).collect()
     assert Counter((r["doc_id"], r["text"]) for r in got) == Counter(_rows(docs))
