@@ -57,12 +57,13 @@ CONTEXT = 40  # characters before a match that are searched for its words
 
 
 def _spans(kind: Kind, text: str) -> str:
-    found = f"""aggregate(sequence(0, size(matches) - 1), struct(0L AS at, CAST(array() AS
+    found = f"""aggregate(sequence(0, size(matches) - 1), struct(0L AS at, '' AS before, CAST(array() AS
         array<struct<kind: string, start: bigint, end: bigint, score: double>>) AS found), (s, i) -> struct(
             s.at + length(between[i]) + length(matches[i]) AS at,
+            right(concat(s.before, between[i], matches[i]), {CONTEXT}) AS before,
             concat(s.found, transform(filter(array(matches[i]), m -> {kind.check}), m -> struct('{kind.name}' AS kind,
                 s.at + length(between[i]) AS start, s.at + length(between[i]) + length(m) AS end,
-                {kind.score}D + if(lower(right(between[i], {CONTEXT})) RLIKE '{kind.words}', 0.3D, 0D) AS score)))
+                {kind.score}D + if(lower(right(concat(s.before, between[i]), {CONTEXT})) RLIKE '{kind.words}', 0.3D, 0D) AS score)))
             AS found), s -> s.found)"""
     # A one-element array gives an expression that is used several times a name.
     located = f"""transform(array(struct(regexp_extract_all({text}, r'{kind.pattern}', 0) AS a)), x -> if(size(x.a) = 0, NULL,

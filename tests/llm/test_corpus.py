@@ -253,6 +253,18 @@ def test_personal_data_spans(spark, none):
     assert privacy.personal_data_report(none).count() == 0
 
 
+def _found(spark, text):
+    row = spark.createDataFrame([(1, text)], "doc_id long, text string").select(privacy.find_personal_data(None).alias("f")).first()
+    return [(x["kind"], text[x["start"]:x["end"]]) for x in row["f"]]
+
+
+def test_one_context_word_serves_a_list_of_numbers(spark):
+    # Made-up numbers.
+    assert _found(spark, "Call 555-123-4567 or 555-987-6543") == [("local_phone", "555-123-4567"), ("local_phone", "555-987-6543")]
+    assert _found(spark, "SSN 123-45-6789, 000-45-6789, 234-56-7890") == [("national_id", "123-45-6789"), ("national_id", "234-56-7890")]
+    assert _found(spark, f"Call 555-123-4567 {'x' * 40} 555-987-6543") == [("local_phone", "555-123-4567")]
+
+
 def test_license_notices(spark, none):
     filler = " ".join(f"q{k}" for k in range(333))
     rows = [(1, f"{filler} {licenses.NOTICES['MIT-full']} {filler}"), (2, "released under the mit license"), (3, filler),
@@ -279,14 +291,6 @@ def test_vector_groups(spark, monkeypatch):
     assert all(got[k]["n_links"] == 0 and got[k]["component_id"] == k and got[k]["kept"] for k in range(900, 906))
 
 
-def test_pipeline_stages_keep_the_columns(spark, docs, none):
-    pipeline = pytest.importorskip("corpus_pipeline")
-    for start in (docs, none):
-        now = start
-        for name, apply in pipeline.STAGES[:-1]:
-            now = apply(spark, now, "")
-            assert now.columns == docs.columns, name
-        assert (pipeline.STAGES[-1][1](spark, now, "").count() > 0) == (start is docs)
 @pytest.mark.parametrize("part", [150, 8192])
 def test_large_groups_of_close_vectors_keep_their_links(spark, monkeypatch, part):
     monkeypatch.setattr(vector_forest, "LEAF", 60)
@@ -304,3 +308,11 @@ def test_large_groups_of_close_vectors_keep_their_links(spark, monkeypatch, part
     assert {got[k]["component_id"] for k in range(600)} == {0}
 
 
+def test_pipeline_stages_keep_the_columns(spark, docs, none):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    for start in (docs, none):
+        now = start
+        for name, apply in pipeline.STAGES[:-1]:
+            now = apply(spark, now, "")
+            assert now.columns == docs.columns, name
+        assert (pipeline.STAGES[-1][1](spark, now, "").count() > 0) == (start is docs)
