@@ -176,8 +176,11 @@ def close_links(nodes: DataFrame, threshold: float, trees: int, spill: float) ->
         if step == ROUNDS or large.isEmpty():
             done.append(rows.select("tree", "leaf", "node"))
             break
-        by_hash = Window.partitionBy("tree", "leaf").orderBy(F.xxhash64("tree", "node"), "node")
-        sample = rows.withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= SAMPLE).join(large, ["tree", "leaf"])
+        # A little more than the sample passes by its hash, so that only this is shuffled and sorted.
+        place = F.xxhash64("tree", "node")
+        few = rows.join(large, ["tree", "leaf"]).filter(place / 2.0**64 + 0.5 < 1.1 * SAMPLE / F.col("rows"))
+        by_hash = Window.partitionBy("tree", "leaf").orderBy(place, "node")
+        sample = few.withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= SAMPLE)
         bands = stage(sample.select("tree", "leaf", "rows", "vector").groupBy("tree", "leaf").applyInPandas(
             _fit(spill, width), "tree int, leaf long, bands array<double>, whole boolean"), "bands")
         split = bands.filter("NOT whole").drop("whole")
