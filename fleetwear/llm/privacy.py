@@ -20,6 +20,14 @@ _IBAN = "replace(m, ' ', '')"
 _MOD_97 = f"""length({_IBAN}) BETWEEN 15 AND 34 AND aggregate(transform(sequence(1, length({_IBAN})),
     i -> ascii(substring(concat(substring({_IBAN}, 5), left({_IBAN}, 4)), i, 1))), 0,
     (s, c) -> if(c >= 65, s * 100 + c - 55, s * 10 + c - 48) % 97) = 1"""
+#: Countries by the length of their account numbers, which tells a number's end from the words after it.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|CR|HR|LI|LV",
+    22: "BG|BH|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+_IBAN_OF_COUNTRY = "|".join(rf"(?:{c})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}+" for n, c in _IBAN_COUNTRIES.items())
+_IBAN_OF_OTHERS = rf"(?!{'|'.join(_IBAN_COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
 _PART = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -45,8 +53,8 @@ KINDS = (
     Kind("card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++", _LUHN, "", 0.7, "card|visa|master|credit|debit|pay", base=True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "length(regexp_replace(m, '[^0-9]', '')) BETWEEN 9 AND 15", "+", 0.6,
          "phone|tel|call|mobile|fax", base=True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _MOD_97, "", 0.7,
-         "iban|account|bank|transfer"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN_OF_COUNTRY}|{_IBAN_OF_OTHERS})(?![A-Za-z0-9])", _MOD_97, "",
+         0.7, "iban|account|bank|transfer"),
     Kind("local_phone", r"(?<![0-9(])(?<!\+[0-9]{1,3}[\x20.-]{0,2})\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
          "true", "", 0.3, "phone|tel|call|mobile|fax"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "m NOT RLIKE '^(000|666|9)|-00-|-0000$'", "", 0.3,

@@ -265,6 +265,14 @@ def test_one_context_word_serves_a_list_of_numbers(spark):
     assert _found(spark, f"Call 555-123-4567 {'x' * 40} 555-987-6543") == [("local_phone", "555-123-4567")]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example account numbers.
+    one, two = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for after in ("", " Please pay", " EUR", " 00 EUR", " 12", "."):
+        assert _found(spark, f"To {one}{after}") == [("iban", one)], after
+    assert _found(spark, f"{one} {two}") == [("iban", one), ("iban", two)]
+
+
 def test_license_notices(spark, none):
     filler = " ".join(f"q{k}" for k in range(333))
     rows = [(1, f"{filler} {licenses.NOTICES['MIT-full']} {filler}"), (2, "released under the mit license"), (3, filler),
