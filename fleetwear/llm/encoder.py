@@ -1,8 +1,8 @@
 """Token ids of many texts at once, encoding each distinct word only once.
 
-Byte-level and word-level BPE tokenizers split a text before every single space that stands between two
-non-space characters, so the ids of a text are the ids of its pieces in a row. A corpus repeats most of its
-words; remembering their ids is several times faster than encoding every text in full, with equal results.
+Byte-level and word-level BPE tokenizers split a text before every single space or line break that stands between two
+non-space characters, so the ids of a text are the ids of its pieces in a row. A corpus repeats most of its words;
+remembering their ids is several times faster than encoding every text in full, with equal results.
 """
 
 from __future__ import annotations
@@ -10,18 +10,66 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
 SPLIT = re.compile(r"(?<=\S)(?= \S)")
-#: A Latin word followed by ASCII punctuation other than an apostrophe: the two never share a token.
-WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]\S*)")
+#: A Latin word, perhaps after a line break and before ASCII punctuation other than an apostrophe: the three never share a
+#: token. U+0130 is left out, as its lower case ends in an accent that belongs with the punctuation.
+PARTS = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)((?:[!-&(-/:-@\[-`{-~]\S*)?)")
 TOGETHER = 2_000  # words of letters encoded as one text
 ROUND = 1_000_000  # characters whose words are looked up together
 
 
+class IdTable:
+    """Ids of many distinct pieces of text in one flat array, found by the piece."""
+
+    def __init__(self, kind: type = np.uint32):
+        self.known: dict[str, int] = {}
+        self.flat, self.starts, self.sizes = np.empty(1 << 20, kind), np.zeros(1 << 18, np.int32), np.zeros(1 << 18, np.int32)
+        self.used = 0
+
+    def add(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Stores new ``pieces``, whose ids stand in a row in ``ids``."""
+        count, end = len(self.known), len(self.known) + len(pieces)
+        while self.used + len(ids) > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
+        while end > len(self.sizes):
+            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+        self.flat[self.used:self.used + len(ids)] = ids
+        self.sizes[count:end] = sizes
+        self.starts[count:end] = self.used + np.cumsum(sizes) - sizes
+        self.known.update(zip(pieces, range(count, end)))
+        self.used += len(ids)
+
+    def add_lists(self, pieces: list[str], ids: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+        self.add(pieces, np.fromiter(chain.from_iterable(ids), self.flat.dtype, int(sizes.sum())), sizes)
+
+    def find(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int32, len(pieces))
+
+    def gather(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the pieces numbered ``at``, in a row."""
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
+
+    def texts(self, pieces: list[list[str]]) -> list[np.ndarray]:
+        """The ids of each text from its pieces, all of them known."""
+        at = self.find(list(chain.from_iterable(pieces)))
+        ends = np.cumsum(np.concatenate([[0], self.sizes[at]]), dtype=np.int64)[np.cumsum(list(map(len, pieces)))]
+        return np.split(self.gather(at).astype(np.uint32), ends[:-1])
+
+
 class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` file; keeps the ids of about ``keep`` distinct words."""
+    """Encodes texts with a ``tokenizers`` file; keeps the ids of about ``keep`` distinct words.
+
+    A piece is named by its word if a space comes before it, by itself if it starts with a line break, and otherwise by
+    itself after a space.
+    """
 
     def __init__(self, path: str, keep: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -34,42 +82,23 @@ class PieceEncoder:
         self.marked = np.zeros(max(names.values()) + 1, bool)
         self.marked[[i for n, i in names.items() if (n.endswith("</w>") if self.marks_end else n.startswith("Ġ"))]] = True
         self.keep = keep
-        self._forget()
-
-    def _forget(self) -> None:
-        self.spaced: dict[str, int] = {}  # words after a space
-        self.joined: dict[str, int] = {}  # pieces without one: starts of texts, marks after a word
-        self.flat = np.empty(1 << 20, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.starts = np.zeros(1 << 18, np.int32)
-        self.sizes = np.zeros(1 << 18, np.int32)
-        self.used = self.count = 0
-
-    def _store(self, known: dict[str, int], pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        end = self.count + len(pieces)
-        while self.used + len(ids) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
-        while end > len(self.sizes):
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.flat[self.used:self.used + len(ids)] = ids
-        self.sizes[self.count:end] = sizes
-        self.starts[self.count:end] = self.used + np.cumsum(sizes) - sizes
-        known.update(zip(pieces, range(self.count, end)))
-        self.used, self.count = self.used + len(ids), end
-
-    def _encode_new(self, known: dict[str, int], pieces: Iterable[str], space: str) -> None:
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
-        letters = [p for p in new if p.isalpha()] if space else []
+        self.table = self._empty()
+
+    def _empty(self) -> IdTable:
+        return IdTable(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+
+    def _encode_new(self, names: Iterable[str]) -> None:
+        new = set(names).difference(self.table.known)
+        letters = [p for p in new if p.isalpha()]
         for at in range(0, len(letters), TOGETHER):
-            self._encode_letters(known, letters[at:at + TOGETHER])
-        new = [p for p in new if p not in known] if letters else new
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast([space + p for p in part], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-            self._store(known, part, np.fromiter((i for x in ids for i in x), self.flat.dtype, int(sizes.sum())), sizes)
-
-    def _encode_letters(self, known: dict[str, int], words: list[str]) -> None:
+            self._encode_letters(letters[at:at + TOGETHER])
+        rest = list(new.difference(self.table.known))
+        for at in range(0, len(rest), 20_000):
+            part = rest[at:at + 20_000]
+            texts = [p[1:] if p[0] == " " else p if p[0] == "\n" else " " + p for p in part]
+            self.table.add_lists(part, [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _encode_letters(self, words: list[str]) -> None:
         """Encodes words as one text, which is faster than one by one, and cuts the ids where a word begins or ends.
 
         Stores nothing if the marks do not show one unit per word, as when lower case adds an accent to a letter.
@@ -77,43 +106,36 @@ class PieceEncoder:
         ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids)
         marks = np.flatnonzero(self.marked[ids])
         if len(marks) == len(words):
-            self._store(known, words, ids, np.diff(marks, prepend=-1) if self.marks_end else np.diff(marks, append=len(ids)))
-
-    def _learn(self, words: list[str]) -> None:
-        """Adds unknown words after a space: first the words apart from the marks behind them, then what joins the two."""
-        split = [(w, m[1], m[2]) for w in words if (m := WORD_AND_MARKS.fullmatch(w))]
-        whole = {w for w, _, _ in split}
-        self._encode_new(self.spaced, [w for w in words if w not in whole] + [a for _, a, _ in split], " ")
-        self._encode_new(self.joined, [b for _, _, b in split], "")
-        if split:
-            at = np.array([c for _, a, b in split for c in (self.spaced[a], self.joined[b])])
-            self._store(self.spaced, [w for w, _, _ in split], self._gather(at), self.sizes[at].reshape(-1, 2).sum(axis=1))
-
-    def _gather(self, at: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes, dtype=np.int64)
-        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(int(ends[-1]))]
-
-    def _round(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if self.count > self.keep:
-            self._forget()
-        split = [t.split(" ") for t in texts]
-        new = [w for w in dict.fromkeys(w for words in split for w in words[1:]) if w not in self.spaced]
-        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        if odd or any(words[0][-1:].isspace() or not words[0] for words in split):  # spaces next to white space
-            for k, (t, words) in enumerate(zip(texts, split)):
-                if not words[0] or words[0][-1].isspace() or not odd.isdisjoint(words[1:]):
-                    first, *rest = SPLIT.split(t)
-                    split[k] = [first, *[r[1:] for r in rest]]
-            new = [w for w in dict.fromkeys(w for words in split for w in words[1:]) if w not in self.spaced]
+            self.table.add(words, ids, np.diff(marks, prepend=-1) if self.marks_end else np.diff(marks, append=len(ids)))
+
+    def _learn(self, new: set[str]) -> None:
+        """Adds unknown pieces: first words apart from the line break before and the marks behind them, then the whole."""
+        whole, parts = [], []
+        for name in new:
+            m = PARTS.fullmatch(name)
+            if m and (m[1] or m[3]):
+                whole.append(name)
+                parts += (" " + m[1], " " + m[2] if m[1] else m[2], " " + m[3])
+        self._encode_new(chain(new.difference(whole), parts))
+        if whole:
+            at = self.table.find(parts)
+            self.table.add(whole, self.table.gather(at), self.table.sizes[at].reshape(-1, 3).sum(axis=1))
+
+    def _round(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.table.known) > self.keep:
+            self.table = self._empty()
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
+        for words in split:
+            words[0] = " " + words[0]
+        new = set(chain.from_iterable(split)).difference(self.table.known)
+        odd = {w for w in new if w[-1:].isspace() or not w} | {" "}
+        if len(odd) > 1 or any(words[0] == " " for words in split):  # white space next to a cut
+            for k, words in enumerate(split):
+                if not odd.isdisjoint(words):
+                    split[k] = [" " + piece for piece in SPLIT.split(texts[k])]
+            new = set(chain.from_iterable(split)).difference(self.table.known)
         self._learn(new)
-        self._encode_new(self.joined, [words[0] for words in split], "")
-        total = sum(map(len, split))
-        find, start = self.spaced.__getitem__, self.joined
-        at = np.fromiter((c for words in split for c in (start[words[0]], *map(find, words[1:]))), np.int32, total)
-        ids = self._gather(at).astype(np.uint32)
-        sizes = np.add.reduceat(self.sizes[at], np.cumsum([0, *map(len, split[:-1])]), dtype=np.int64)
-        yield from np.split(ids, np.cumsum(sizes)[:-1])
+        return self.table.texts(split)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text (unsigned 32-bit), equal to encoding it whole without special tokens; null counts as empty."""

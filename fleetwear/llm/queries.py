@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwear.llm import exact_dedup, language, licenses, mixing, packing, privacy, simhash, substring_dedup, token_files, vector_forest
+from fleetwear.llm import (exact_dedup, language, licenses, mixing, packing, phrases, privacy, sentence_pieces, simhash,
+                           substring_dedup, token_files, vector_forest)
 from fleetwear.llm.staging import fresh_path, read_documents
 
 
@@ -69,3 +70,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.find_licenses(read_documents(spark, data_dir))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best fixed phrases of two to four words in each language."""
+    return phrases.collocations(read_documents(spark, data_dir), longest=4, least=30, top=2000)
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    decoded = sentence_pieces.decode(sentence_pieces.encode(read_documents(spark, data_dir), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
