@@ -8,11 +8,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,40 +19,24 @@ from fleetwear.schema import FAILURE_HORIZON, SEED, feature_manifest
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Tree boosting settings. MLlib gives the first tree weight 1.0, so it needs far fewer rounds than
-    a booster that shrinks every tree: validation error hardly falls after 40. Depth 8, rate 0.05, 20 rows per leaf and seed 42 are the model's
-    standard settings."""
+    """Tree boosting settings: depth 8, rate 0.05 a tree, 20 rows per leaf and seed 42 are the models' standard ones. A round adds
+    ``trees`` trees at once, each on a third of the features."""
 
-    max_iter: int = 40
+    max_iter: int = 10
     max_depth: int = 8
     step_size: float = 0.05
     min_instances_per_node: int = 20
-    feature_subset: str = "all"
+    feature_subset: str = "onethird"
     max_bins: int = 32
     seed: int = SEED
     positive_weight: float = 3.0
+    trees: int = 8
 
 
-def _assembler(manifest: list[str]) -> VectorAssembler:
+def assembler(manifest: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(manifest), outputCol="features_vec")
 
 
-def rul_estimator(settings: BoostSettings = BoostSettings(), label: str = "label") -> GBTRegressor:
-    return GBTRegressor(featuresCol="features_vec", labelCol=label, predictionCol="prediction",
-                        maxIter=settings.max_iter, maxDepth=settings.max_depth, stepSize=settings.step_size,
-                        minInstancesPerNode=settings.min_instances_per_node, featureSubsetStrategy=settings.feature_subset,
-                        maxBins=settings.max_bins, seed=settings.seed)
-
-
-def failure_estimator(settings: BoostSettings = BoostSettings(), label: str = "label",
-                      weight: str = "weight") -> GBTClassifier:
-    est = GBTClassifier(featuresCol="features_vec", labelCol=label, predictionCol="predicted_class", weightCol=weight,
-                        maxIter=settings.max_iter, maxDepth=settings.max_depth, stepSize=settings.step_size,
-                        minInstancesPerNode=settings.min_instances_per_node, featureSubsetStrategy=settings.feature_subset,
-                        maxBins=settings.max_bins, seed=settings.seed)
-    return est.setProbabilityCol("probability_vec").setRawPredictionCol("raw_vec")
-
-
 def rul_training_rows(features: DataFrame, rul: str = "rul") -> DataFrame:
     return features.withColumn("label", F.col(rul).cast("double"))
 
@@ -66,20 +48,6 @@ def failure_training_rows(features: DataFrame, rul: str = "rul", horizon: int =
         "weight", F.when(F.col("label") == 1.0, F.lit(positive_weight)).otherwise(F.lit(1.0)))
 
 
-def train_rul(train: DataFrame, manifest: list[str] | None = None, settings: BoostSettings = BoostSettings()) -> PipelineModel:
-    """Fit assembler + boosted regression trees of capped remaining life."""
-    manifest = manifest or feature_manifest()
-    return Pipeline(stages=[_assembler(manifest), rul_estimator(settings)]).fit(rul_training_rows(train))
-
-
-def train_failure(train: DataFrame, manifest: list[str] | None = None, settings: BoostSettings = BoostSettings(),
-                  horizon: int = FAILURE_HORIZON) -> PipelineModel:
-    """Fit assembler + boosted classification trees of failure within ``horizon``, positives weighted."""
-    manifest = manifest or feature_manifest()
-    rows = failure_training_rows(train, horizon=horizon, positive_weight=settings.positive_weight)
-    return Pipeline(stages=[_assembler(manifest), failure_estimator(settings)]).fit(rows)
-
-
 def _require(model, what: str):
     if model is None:
         raise RuntimeError(f"no trained {what} model")
@@ -115,34 +83,3 @@ def feature_importance(model: PipelineModel | None, manifest: list[str] | None =
     manifest = manifest or list(model.stages[0].getInputCols())
     imp = model.stages[-1].featureImportances.toArray()
     return [(name, float(imp[i]) if i < len(imp) else 0.0) for i, name in enumerate(manifest)]
-
-
-def rounds_metrics(model: PipelineModel, validation: DataFrame, task: str) -> list[float]:
-    """Validation metric after each boosting round: rmse for forecast, log loss for failure."""
-    booster = model.stages[-1]
-    vec = model.stages[0].transform(validation)
-    if task == "forecast":
-        return [float(x) ** 0.5 for x in booster.evaluateEachIteration(vec, "squared")]
-    # MLlib's logistic loss on labels in {-1, 1} is twice the log loss of the probability.
-    return [float(x) / 2.0 for x in booster.evaluateEachIteration(vec.withColumn("weight", F.lit(1.0)))]
-
-
-def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
-    """The model as it was after its first ``rounds`` boosting rounds."""
-    booster = model.stages[-1]
-    fitted = booster._java_obj
-    short = booster._new_java_obj(fitted.getClass().getName(), booster.uid, fitted.trees()[:rounds],
-                                  fitted.treeWeights()[:rounds])
-    return PipelineModel([*model.stages[:-1], booster._copyValues(type(booster)(short))])
-
-
-def best_round(metrics: list[float], patience: int = 50, max_rounds: int | None = None) -> tuple[int, int, float]:
-    """(best_round, rounds_run, best_metric): the earliest lowest metric within the patience rule."""
-    max_rounds = max_rounds or len(metrics)
-    best, best_i, i = float("inf"), 0, 0
-    for i, m in enumerate(metrics[:max_rounds], start=1):
-        if m < best:
-            best, best_i = m, i
-        if i - best_i >= patience:
-            break
-    return best_i or len(metrics), min(max_rounds, (best_i or len(metrics)) + patience), best

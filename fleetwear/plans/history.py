@@ -38,8 +38,16 @@ def ingest_training_history(spark: SparkSession, data_dir: str, cap: int = RUL_C
     return tables.read_table(spark, root, "labelled_readings")
 
 
-def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_readings(tables.load(spark, data_dir, "engine_readings"))
+def validate_readings(spark: SparkSession, data_dir: str, stop: bool = False) -> DataFrame:
+    """Failing readings with the rules they break, from the table ``quarantined_readings`` that this writes; their counts per
+    rule go to ``reading_failures``. With ``stop``, any failing reading is an error instead, once the counts are written."""
+    raw, root = tables.load(spark, data_dir, "engine_readings"), work_path(spark, data_dir, "tables")
+    tables.write_table(quality.failure_counts(raw), root, "reading_failures")
+    failures = tables.read_table(spark, root, "reading_failures").filter("n_failed > 0")
+    if stop and not failures.isEmpty():
+        raise ValueError(f"readings break rules: {', '.join(sorted(r['rule'] for r in failures.collect()))}")
+    tables.write_table(quality.validate_readings(raw), root, "quarantined_readings")
+    return tables.read_table(spark, root, "quarantined_readings")
 
 
 def validate_features(spark: SparkSession, data_dir: str, cap: int = RUL_CAP) -> DataFrame:

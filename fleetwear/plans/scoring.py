@@ -13,7 +13,7 @@ from fleetwear.plans import score_log
 from fleetwear.plans.training import fit_best_round, model_root, prepared_splits, sized, train_models, trained_models
 from fleetwear.schema import KEY, MAX_WINDOW_READINGS, ORDER
 from fleetwear.session import work_path
-from fleetwear.sources import alert_sink, calibrations, model_store, tables
+from fleetwear.sources import alert_sink, model_store, tables
 
 
 def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,9 @@ def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every scorable request with the models and thresholds that training saved last, and log its alerts once."""
     ms = model_store.load_models(spark, model_root(spark, data_dir))
-    saved = calibrations.load_thresholds(spark, work_path(spark, data_dir, "thresholds", "current"))
+    saved = ms.thresholds
+    if saved is None:
+        raise FileNotFoundError("the remaining-life model was saved without thresholds")
     scored = scoring.score_windows(tables.load(spark, data_dir, "score_requests"), ms.rul, ms.failure, saved)
     root = work_path(spark, data_dir, "tables")
     tables.write_table(alerts.attach_thresholds(scored.filter(F.col("status") == "scored"), saved), root, "rescored_requests")

@@ -9,17 +9,16 @@ from __future__ import annotations
 import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwear.operators import anomaly, metrics, models, split
+from fleetwear.operators import anomaly, boosting, metrics, models, split
 from fleetwear.operators import features as fe
 from fleetwear.plans import history
 from fleetwear.schema import FAILURE_HORIZON, KEY, ORDER, RUL_CAP, feature_manifest
 from fleetwear.session import work_path
-from fleetwear.sources import calibrations, model_store, run_log, tables
+from fleetwear.sources import model_store, run_log, tables
 
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
@@ -56,24 +55,10 @@ def sized(df: DataFrame, most: int = 8, least_rows: int = 5_000, rows_per_partit
 
 def fit_best_round(task: str, tr: DataFrame, va: DataFrame, settings: models.BoostSettings = models.BoostSettings(),
                    max_rounds: int | None = None, patience: int = 50, horizon: int = FAILURE_HORIZON):
-    """(model cut back to its best round, best round, rounds run, best metric) for ``task``, forecast or failure.
-
-    Boosts ``settings.max_iter`` rounds and judges each on the validation rows. Boosting is deterministic (no row
-    sampling, all features), so a longer fit repeats the shorter one's trees; MLlib cannot resume one. Only where
-    the patience rule has not fired by then and ``max_rounds`` allows more, one fit of ``max_rounds`` settles it.
-    """
-    rounds = settings.max_iter
-    max_rounds = max_rounds or rounds
-    while True:
-        now = replace(settings, max_iter=min(rounds, max_rounds))
-        if task == "forecast":
-            model, judged = models.train_rul(tr, settings=now), models.rul_training_rows(va)
-        else:
-            model, judged = models.train_failure(tr, settings=now, horizon=horizon), models.failure_training_rows(va, horizon=horizon)
-        best, run, metric = models.best_round(models.rounds_metrics(model, judged, task), patience, max_rounds)
-        if run <= rounds or rounds >= max_rounds:
-            return models.first_rounds(model, best), best, run, metric
-        rounds = max_rounds
+    """(model cut back to its best round, best round, rounds run, best metric) for ``task``, forecast or failure, judged on the
+    validation rows after each round."""
+    done = boosting.boost(task, tr, va, settings=settings, max_rounds=max_rounds, patience=patience, horizon=horizon)
+    return done.model, done.best_round, len(done.metrics), done.best_metric
 
 
 def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True, run_failure: bool = True,
@@ -81,8 +66,8 @@ def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True,
                  parallel_fits: bool = True) -> DataFrame:
     """The whole training job; returns validation metrics as (task, metric, value) rows.
 
-    Writes the feature table and both splits, keeps each model's best round by validation error, saves the models with the manifest, saves anomaly
-    thresholds from validation residual scores (when the regressor runs) and appends to the run log.
+    Writes the feature table and both splits, keeps each model's best round by validation error, saves the models with the manifest
+    and anomaly thresholds from validation residual scores (when the regressor runs) as one version, and appends to the run log.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = time.time_ns() // 1000
@@ -100,11 +85,10 @@ def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True,
         log = [run_log.metric_rows(m.withColumns({"training_time_seconds": F.lit(fit), "best_round": F.lit(float(kept))}), run_id, started,
                                    "forecast", "gbt_regressor")]
         th = anomaly.anomaly_thresholds(anomaly.residual_scores(pred))
-        calibrations.save_thresholds(th.select(F.lit(run_id).cast("bigint").alias("calibration_id"), "*"),
-                                     work_path(spark, data_dir, "thresholds", "current"))
-        log.append(run_log.metric_rows(th.toDF(*[f"threshold_{c}" for c in th.columns]), run_id, started,
+        th = th.select(F.lit(run_id).cast("bigint").alias("calibration_id"), "*").cache()
+        log.append(run_log.metric_rows(th.drop("calibration_id").toDF(*[f"threshold_{c}" for c in th.columns[1:]]), run_id, started,
                                        "forecast", "gbt_regressor"))
-        return model, rows, log
+        return model, rows, log, th
 
     def failure_part():
         t0 = time.time()
@@ -126,7 +110,7 @@ def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True,
     fail_model = done[-1][0] if run_failure else None
     out = [d[1] for d in done]
     logs = [row for d in done for row in d[2]]
-    model_store.save_models(spark, model_root(spark, data_dir), manifest, rul_model, fail_model)
+    model_store.save_models(spark, model_root(spark, data_dir), manifest, rul_model, fail_model, done[0][3] if run_forecast else None)
     params = spark.createDataFrame([(float(settings.max_iter), float(settings.max_depth), settings.step_size,
                                      float(settings.min_instances_per_node))],
                                    "param_max_iter double, param_max_depth double, param_step_size double, "
@@ -192,17 +176,14 @@ def feature_importance(spark: SparkSession, data_dir: str, task: str = "forecast
 
 
 def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, patience: int = 50,
-                   first_rounds: int = 150, settings: models.BoostSettings = models.BoostSettings()) -> DataFrame:
-    """Rounds chosen by validation error with the patience rule, per task; saves both models cut back to their best round.
-
-    A first fit of ``first_rounds`` is kept when the patience rule fires within it."""
+                   settings: models.BoostSettings = models.BoostSettings()) -> DataFrame:
+    """Rounds chosen by validation error with the patience rule, per task; saves both models cut back to their best round."""
     _, tr, va = prepared_splits(spark, data_dir)
     tr = sized(tr)
     va = va.cache()
-    first = replace(settings, max_iter=min(first_rounds, max_rounds))
     with ThreadPoolExecutor(max_workers=2) as pool:
         (rul, *forecast), (fail, *failure) = pool.map(
-            lambda task: fit_best_round(task, tr, va, first, max_rounds, patience), ("forecast", "failure"))
+            lambda task: fit_best_round(task, tr, va, settings, max_rounds, patience), ("forecast", "failure"))
     model_store.save_models(spark, work_path(spark, data_dir, "models_best"), feature_manifest(), rul, fail)
     tr.unpersist()
     va.unpersist()

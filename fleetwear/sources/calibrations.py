@@ -31,7 +31,8 @@ def current_thresholds(calibrations: DataFrame) -> DataFrame:
 
 
 def save_thresholds(thresholds: DataFrame, path: str) -> str:
-    """Write the one-row record as JSON, replacing an earlier one."""
+    """Write the one-row record as JSON to a path of its own. Replacing a record in place leaves none for a moment; the model store
+    keeps each model's record in its version."""
     thresholds.coalesce(1).write.mode("overwrite").json(path)
     return path
 

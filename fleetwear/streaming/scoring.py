@@ -1,8 +1,8 @@
 """Scoring requests as they arrive: each micro-batch is scored with the newest saved models.
 
-Exactly-once output: a batch's scores and alerts go to their own ``batch=<id>`` partitions, replaced
-if the batch is replayed after a restart; requests already scored by an earlier batch are skipped
-with an anti join on request_id, so a request delivered twice yields one score and one alert at most.
+Streaming state remembers the ids of all requests by key, so a request that is delivered again never reaches a later batch, and
+a batch costs the same however many came before it. A batch's scores and alerts go to folders of its own, replaced if the batch
+runs again after a restart: one score and one alert at most for each request.
 """
 
 from __future__ import annotations
@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.operators import alerts, scoring
-from fleetwear.operators.quality import distinct_requests
 from fleetwear.session import work_path
 from fleetwear.sources import alert_sink, calibrations, model_store, tables
-from fleetwear.sources.tables import path_exists
-from fleetwear.streaming.sources import read_stream
+from fleetwear.streaming.sources import keyed_state, read_stream
 
 
-class _Models:
+class NewestModels:
     """Loads the newest complete model version, again only when a newer one appears."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,26 +33,20 @@ def score_stream(requests: DataFrame, model_root: str, thresholds: DataFrame, ou
                  checkpoint: str, available_now: bool = True, processing_time: str = "30 seconds"):
     """Start the scoring stream; returns the StreamingQuery."""
     spark = requests.sparkSession
-    models = _Models(spark, model_root)
+    models = NewestModels(spark, model_root)
     thresholds = thresholds.cache()
 
     def write(batch: DataFrame, batch_id: int):
-        fresh = distinct_requests(batch)
-        if path_exists(spark, out):
-            # An explicit schema: the table may hold no row yet.
-            done = spark.read.schema("request_id bigint, batch bigint").parquet(out).filter(F.col("batch") != batch_id).select("request_id")
-            fresh = fresh.join(done, "request_id", "left_anti")
         ms = models.get()
-        scored = scoring.score_windows(fresh, ms.rul, ms.failure, thresholds).withColumn("batch", F.lit(batch_id))
-        scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
-        if not path_exists(spark, f"{out}/batch={batch_id}"):
-            return  # every request of the batch was scored before
-        result = spark.read.parquet(f"{out}/batch={batch_id}")
-        alert_sink.append_alerts(alerts.actionable(result.filter(F.col("status") == "scored")), alert_log, batch_id)
-
-    w = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start()
+        place = f"{out}/batch={batch_id}"
+        scoring.score_windows(batch, ms.rul, ms.failure, thresholds).write.mode("overwrite").parquet(place)
+        scored = spark.read.parquet(place).filter(F.col("status") == "scored")
+        alert_sink.write_batch(alerts.actionable(scored), alert_log, batch_id)
+
+    with keyed_state(spark):
+        w = requests.dropDuplicates(["request_id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
+        return w.start()
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

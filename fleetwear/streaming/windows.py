@@ -11,7 +11,7 @@ so a replayed batch rewrites the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwear.operators import quality, sequence
@@ -28,15 +28,21 @@ def _bucket(n_buckets: int):
 
 
 def as_requests(buffer: DataFrame) -> DataFrame:
-    """Buffered readings as one request-shaped row per engine (window ordered by cycle)."""
+    """Buffered readings as one scoring request per engine: the window in cycle order, submitted when its newest reading came."""
     elem = F.struct(*[F.col(c) for c in [ORDER] + MEASUREMENTS])
-    g = buffer.groupBy(KEY).agg(F.array_sort(F.collect_list(elem)).alias("window"), F.max(ORDER).alias("last_cycle"))
-    return g.select(F.xxhash64(F.col(KEY), F.col("window")).alias("request_id"), KEY, "last_cycle",
+    g = buffer.groupBy(KEY).agg(F.array_sort(F.collect_list(elem)).alias("window"), F.min(ORDER).alias("first_cycle"),
+                              F.max(ORDER).alias("last_cycle"), F.max("received_at").alias("submitted_at"))
+    return g.select(F.xxhash64(F.col(KEY), F.col("window")).alias("request_id"), KEY, "submitted_at", "first_cycle", "last_cycle",
                     F.size("window").cast("bigint").alias("n_readings"), "window")
 
 
-def update_buffers(batch: DataFrame, root: str, batch_id: int, n: int = 30, n_buckets: int = 64) -> None:
-    """Merge one micro-batch of raw readings into the buffers and write the windows it emits."""
+def update_buffers(batch: DataFrame, root: str, batch_id: int, n: int = 30, n_buckets: int = 64,
+                   idle_days: int | None = None) -> DataFrame | None:
+    """Merge one micro-batch of raw readings into the buffers and return the windows it emits, None without a valid reading.
+
+    With ``idle_days``, engines whose newest reading came that long before the batch's newest one leave the buffers that the
+    batch touches.
+    """
     if n > MAX_WINDOW_READINGS:
         raise ValueError(f"a window holds at most {MAX_WINDOW_READINGS} readings")
     spark = batch.sparkSession
@@ -46,7 +52,7 @@ def update_buffers(batch: DataFrame, root: str, batch_id: int, n: int = 30, n_bu
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:  # no valid reading in this batch
         fresh.unpersist()
-        return
+        return None
     table = f"{root}/buffers"
     merged_in = fresh.select(*BUFFER_COLUMNS)
     if path_exists(spark, table):
@@ -55,14 +61,19 @@ def update_buffers(batch: DataFrame, root: str, batch_id: int, n: int = 30, n_bu
     merged = quality.latest_per_reading(merged_in)
     located = sequence.positions(merged, [KEY], [ORDER])
     kept = located.filter(F.col("n_rows") - F.col("pos") < n).select(*BUFFER_COLUMNS).withColumn("bucket", _bucket(n_buckets))
+    if idle_days is not None:
+        now = fresh.agg(F.max("received_at").alias("now"))
+        newest = F.max("received_at").over(Window.partitionBy(KEY))  # over one window of readings at most
+        kept = kept.withColumn("newest", newest).join(F.broadcast(now), F.expr(f"newest >= now - INTERVAL {int(idle_days)} DAYS")).drop("newest", "now")
     staged = f"{root}/staging/batch={batch_id}"
     kept.write.mode("overwrite").partitionBy("bucket").parquet(staged)
     buffers = spark.read.parquet(staged)
     buffers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
     engines = fresh.select(KEY).distinct()
-    emitted = as_requests(buffers.join(engines, KEY, "left_semi")).withColumn("batch", F.lit(batch_id))
-    emitted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/emitted")
+    place = f"{root}/emitted/batch={batch_id}"
+    as_requests(buffers.join(engines, KEY, "left_semi")).write.mode("overwrite").parquet(place)
     fresh.unpersist()
+    return spark.read.parquet(place)
 
 
 def stream_windows(spark: SparkSession, data_dir: str, n: int = 30, files_per_batch: int | None = None) -> DataFrame:

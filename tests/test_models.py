@@ -1,9 +1,11 @@
+from dataclasses import replace
+
 import pytest
 
 from pyspark.sql import functions as F
 
 from fleetwear.operators import features as fe
-from fleetwear.operators import metrics, models, split
+from fleetwear.operators import boosting, metrics, models, split
 from fleetwear.operators.quality import current_readings
 from fleetwear.plans import training
 from fleetwear.schema import feature_manifest
@@ -11,7 +13,7 @@ from fleetwear.session import work_path
 from fleetwear.sources import model_store
 from helpers import random_fleet
 
-SETTINGS = models.BoostSettings(max_iter=3, max_depth=4)
+SETTINGS = models.BoostSettings(max_iter=3, max_depth=4, trees=2)
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +25,7 @@ def fleet(spark):
 
 def test_regressor_beats_constant_and_survives_save(spark, fleet, scratch):
     tr, va = fleet
-    model = models.train_rul(tr, settings=SETTINGS)
+    model = boosting.boost("forecast", tr, settings=SETTINGS).model
     pred = models.predict_rul(model, va).withColumn("actual", F.col("rul").cast("double"))
     rmse = metrics.regression_metrics(pred).first()["rmse"]
     mean = tr.agg(F.avg("rul")).first()[0]
@@ -40,7 +42,7 @@ def test_regressor_beats_constant_and_survives_save(spark, fleet, scratch):
 
 def test_classifier_probabilities(spark, fleet):
     tr, va = fleet
-    model = models.train_failure(tr, settings=SETTINGS)
+    model = boosting.boost("failure", tr, settings=SETTINGS).model
     prob = models.predict_failure(model, va).withColumn("label", fe.failure_expr("rul"))
     lo, hi = prob.agg(F.min("probability"), F.max("probability")).first()
     assert 0.0 <= lo <= hi <= 1.0
@@ -55,12 +57,6 @@ def test_predicting_without_a_model_is_an_error(spark, fleet):
     assert models.feature_importance(None) == []
 
 
-def test_best_round_patience_rule():
-    metrics_by_round = [5.0, 4.0, 3.0, 3.5, 3.0, 3.2] + [3.1] * 60
-    assert models.best_round(metrics_by_round, patience=50) == (3, 53, 3.0)
-    assert models.best_round([3.0, 2.0, 1.0], patience=50, max_rounds=3) == (3, 3, 1.0)
-
-
 def test_validation_units_are_reproducible_and_sized(spark, fleet):
     tr, va = fleet
     rows = tr.unionByName(va)
@@ -71,26 +67,37 @@ def test_validation_units_are_reproducible_and_sized(spark, fleet):
     assert (audit["n_engines"], audit["n_overlap"], audit["n_missing"], audit["n_validation"]) == (10, 0, 0, 2)
 
 
-def test_a_model_cut_back_equals_a_shorter_fit(spark, fleet, scratch):
-    tr, va = fleet
-    short = models.BoostSettings(max_iter=2, max_depth=4)
-    rul = models.first_rounds(models.train_rul(tr, settings=SETTINGS), 2)
-    failure = models.first_rounds(models.train_failure(tr, settings=SETTINGS), 2)
-    model_store.save_models(spark, f"{scratch}/best", feature_manifest(), rul=rul, failure=failure)
-    kept = model_store.load_models(spark, f"{scratch}/best")
+def _values(rows, column):
+    return {(r["engine_id"], r["cycle"]): r[column] for r in rows.select("engine_id", "cycle", column).collect()}
 
-    def values(rows, column):
-        return {(r["engine_id"], r["cycle"]): r[column] for r in rows.select("engine_id", "cycle", column).collect()}
 
-    assert values(models.predict_rul(kept.rul, va), "prediction") == values(
-        models.predict_rul(models.train_rul(tr, settings=short), va), "prediction")
-    assert values(models.predict_failure(kept.failure, va), "probability") == values(
-        models.predict_failure(models.train_failure(tr, settings=short), va), "probability")
+def test_boosting_stops_and_keeps_the_best_round(spark, fleet, scratch):
+    """The kept model equals one that was never boosted further, also after saving and loading it."""
+    tr, va = fleet
+    kept = {}
+    for task in ("forecast", "failure"):
+        # Steps this long overshoot, so that later rounds are worse.
+        rough = models.BoostSettings(max_iter=5, max_depth=4, trees=2, step_size=0.95, min_instances_per_node=1)
+        found = boosting.boost(task, tr, va, settings=rough, patience=1)
+        assert found.best_metric == min(found.metrics) and found.metrics.index(min(found.metrics)) + 1 == found.best_round
+        assert len(found.metrics) == min(5, found.best_round + 1)
+        assert found.model.stages[-1].getNumTrees == 2 * found.best_round
+        kept[task] = found
+        short = boosting.boost(task, tr, settings=replace(rough, max_iter=found.best_round))
+        predict, column = (models.predict_rul, "prediction") if task == "forecast" else (models.predict_failure, "probability")
+        assert _values(predict(found.model, va), column) == _values(predict(short.model, va), column)
+    model_store.save_models(spark, f"{scratch}/best", feature_manifest(), rul=kept["forecast"].model, failure=kept["failure"].model)
+    back = model_store.load_models(spark, f"{scratch}/best")
+    rmse = metrics.regression_metrics(models.predict_rul(back.rul, va).withColumn("actual", F.col("rul").cast("double"))).first()["rmse"]
+    assert rmse == pytest.approx(kept["forecast"].best_metric)
+    p = models.predict_failure(back.failure, va).withColumn("label", fe.failure_expr("rul"))
+    loss = p.agg(F.avg(-F.log(F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))))).first()[0]
+    assert loss == pytest.approx(kept["failure"].best_metric, rel=1e-6)
 
 
 def test_the_best_round_of_a_search_is_kept(spark, small):
     found = {r["task"]: r for r in training.best_iteration(
-        spark, small, max_rounds=4, patience=2, settings=models.BoostSettings(max_depth=3)).collect()}
+        spark, small, max_rounds=4, patience=2, settings=models.BoostSettings(max_depth=3, trees=3)).collect()}
     kept = model_store.load_models(spark, work_path(spark, small, "models_best"))
-    assert kept.rul.stages[-1].getNumTrees == found["forecast"]["best_round"]
-    assert kept.failure.stages[-1].getNumTrees == found["failure"]["best_round"]
+    assert kept.rul.stages[-1].getNumTrees == 3 * found["forecast"]["best_round"]
+    assert kept.failure.stages[-1].getNumTrees == 3 * found["failure"]["best_round"]

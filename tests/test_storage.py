@@ -1,4 +1,6 @@
 import pytest
+from pyspark.sql import functions as F
+
 from fleetwear.operators import alerts
 from fleetwear.sources import alert_sink, calibrations, model_store, run_log, tables
 
@@ -60,11 +62,27 @@ def test_alert_log_appends_once(spark, scratch):
 
 def test_alert_log_batches_are_idempotent(spark, scratch):
     path = f"{scratch}/alerts"
-    for _ in range(2):
-        alert_sink.append_alerts(alerts.actionable(_graded(spark)), path, batch_id=0)
+    graded = alerts.actionable(_graded(spark))
+    for batch in (graded.filter("false"), graded, graded):
+        alert_sink.write_batch(batch, path, 0)
     assert alert_sink.read_alerts(spark, path).count() == 2
-    alert_sink.append_alerts(alerts.actionable(_graded(spark)), path, batch_id=1)
+    alert_sink.write_batch(graded.filter("false"), path, 1)
     assert alert_sink.read_alerts(spark, path).count() == 2
+    alert_sink.write_batch(graded.filter("false"), path, 0)
+    assert alert_sink.read_alerts(spark, path).count() == 0
+
+
+def test_an_append_reads_only_the_parts_of_its_own_requests(spark, scratch):
+    path = f"{scratch}/alerts"
+    many = alerts.actionable(_graded(spark)).filter("request_id = 1").drop("request_id").crossJoin(
+        spark.range(1, 2001).withColumnRenamed("id", "request_id"))
+    assert alert_sink.append_alerts(many, path) == 2000
+    files = set(alert_sink.logged_requests(spark, path, [3, 5]).select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    assert files and all("part=3/" in f or "part=5/" in f for f in files)
+    plan = alert_sink.logged_requests(spark, path, [3, 5])._jdf.queryExecution().toString()
+    assert "PartitionFilters: [part" in plan and "ReadSchema: struct<request_id:bigint>" in plan
+    assert alert_sink.append_alerts(many.filter("request_id <= 3"), path) == 0
+    assert alert_sink.read_alerts(spark, path).count() == 2000
 
 
 def test_run_log_append_is_idempotent(spark, scratch):

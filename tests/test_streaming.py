@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwear.operators import alerts, reports, scoring, service
 from fleetwear.plans.training import model_root
-from fleetwear.schema import SCORE_LOG, SCORE_REQUESTS, REQUEST_LOG, ALERT_LOG
+from fleetwear.schema import CALIBRATIONS, ENGINE_READINGS, MEASUREMENTS, SCORE_LOG, SCORE_REQUESTS, REQUEST_LOG, ALERT_LOG
 from fleetwear.sources import calibrations, model_store, tables
 from fleetwear.streaming import metrics as sm
 from fleetwear.streaming import scoring as ss
@@ -62,13 +63,73 @@ def test_alerts_per_window_stream(spark, small, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def _rule_models(spark, data):
+    """Arithmetic stand-in models, saved where the job looks for trained ones."""
+    rul = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 150.0 - cycle AS prediction FROM __THIS__")])
+    fail = PipelineModel(stages=[SQLTransformer(statement="SELECT *, if(cycle > 100, 0.9, 0.1) AS probability FROM __THIS__")])
+    model_store.save_models(spark, model_root(spark, data), ["cycle"], rul, fail)
+    return rul, fail
+
+
+def test_scoring_goes_on_after_batches_without_alerts(spark, scratch):
+    data = os.path.join(scratch, "data")
+    spark.createDataFrame([], CALIBRATIONS).write.parquet(f"{data}/calibrations.parquet")
+    _rule_models(spark, data)
+    t = dt.datetime(2026, 1, 1)
+
+    def deliver(request_id, last_cycle):
+        window = [(c, *[1.0] * len(MEASUREMENTS)) for c in range(last_cycle - 11, last_cycle + 1)]
+        spark.createDataFrame([(request_id, 5, t, window)], SCORE_REQUESTS).write.mode("append").parquet(f"{data}/score_requests.parquet")
+        return {r["request_id"]: r["alert_level"] for r in ss.stream_score_requests(spark, data).collect()}
+
+    assert deliver(1, 20) == {1: "NORMAL"}
+    assert deliver(1, 20) == {1: "NORMAL"}  # nothing but a repeat
+    assert deliver(2, 149) == {1: "NORMAL", 2: "CRITICAL"}
+    assert deliver(2, 149) == {1: "NORMAL", 2: "CRITICAL"}
+    assert deliver(3, 30) == {1: "NORMAL", 2: "CRITICAL", 3: "NORMAL"}
+    assert [r["request_id"] for r in ss.stream_alert_log(spark, data).collect()] == [2]
+
+
+def test_fleet_health_equals_scoring_all_windows_at_once(spark, small, scratch):
+    from fleetwear.streaming import health, windows
+    data = os.path.join(scratch, "data")
+    spark.read.parquet(f"{small}/calibrations.parquet").write.parquet(f"{data}/calibrations.parquet")
+    rul, fail = _rule_models(spark, data)
+    raw = spark.read.schema(ENGINE_READINGS).parquet(f"{small}/engine_readings.parquet")
+    few = raw.limit(1).withColumns({"engine_id": F.lit(999_999).cast("bigint"), "cycle": F.lit(3).cast("bigint")})
+    bad = raw.limit(3).withColumn("engine_id", F.lit(0).cast("bigint"))
+    bad.write.parquet(f"{data}/engine_readings.parquet")  # a first batch without a valid reading
+    health.watch(ss.read_stream(spark, data, "engine_readings"), model_root(spark, data), calibrations.current_thresholds(
+        tables.load(spark, data, "calibrations")), f"{scratch}/quiet").awaitTermination()
+    for _ in _split_into(spark, raw.unionByName(few), f"{data}/engine_readings.parquet", 3):
+        got = health.stream_fleet_health(spark, data)
+    windows.update_buffers(raw.unionByName(few), f"{scratch}/whole", 0)
+    whole = windows.as_requests(spark.read.parquet(f"{scratch}/whole/buffers"))
+    th = calibrations.current_thresholds(tables.load(spark, data, "calibrations"))
+    want = scoring.score_windows(whole, rul, fail, th).join(whole.drop("engine_id"), "request_id").select(got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.filter("status = 'unscorable'").count() >= 1 and got.filter("status = 'scored'").count() >= 1
+
+
+def test_idle_engines_leave_the_buffers(spark, scratch):
+    from fleetwear.streaming import windows
+    day = dt.datetime(2026, 1, 1)
+
+    def batch(number, rows):
+        frame = spark.createDataFrame([(e, c, day + dt.timedelta(d), day + dt.timedelta(d), *[1.0] * len(MEASUREMENTS))
+                                       for e, c, d in rows], ENGINE_READINGS)
+        return windows.update_buffers(frame, scratch, number, n_buckets=1, idle_days=10)
+
+    assert {r["engine_id"] for r in batch(0, [(1, 1, 0), (2, 1, 0)]).collect()} == {1, 2}
+    assert {(r["engine_id"], r["n_readings"]) for r in batch(1, [(1, 2, 9)]).collect()} == {(1, 2)}
+    batch(2, [(1, 3, 12)])
+    assert {r["engine_id"] for r in spark.read.parquet(f"{scratch}/buffers").collect()} == {1}
+
+
 def test_scoring_stream_scores_each_request_once(spark, small, scratch):
     data = os.path.join(scratch, "data")
     spark.read.parquet(f"{small}/calibrations.parquet").write.parquet(f"{data}/calibrations.parquet")
-    # Arithmetic stand-in models saved where the job looks for trained ones.
-    rul = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 150.0 - cycle AS prediction FROM __THIS__")])
-    fail = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 0.9 AS probability FROM __THIS__")])
-    model_store.save_models(spark, model_root(spark, data), ["cycle"], rul, fail)
+    rul, fail = _rule_models(spark, data)
     reqs = spark.read.schema(SCORE_REQUESTS).parquet(f"{small}/score_requests.parquet")
     with_repeats = reqs.unionByName(reqs.limit(5))
     for _ in _split_into(spark, with_repeats, f"{data}/score_requests.parquet", 3):
@@ -86,7 +147,6 @@ def test_scoring_stream_scores_each_request_once(spark, small, scratch):
 def test_window_stream_keeps_latest_readings(spark, small, scratch):
     from fleetwear.operators import features as fe
     from fleetwear.operators.quality import current_readings
-    from fleetwear.schema import ENGINE_READINGS
     from fleetwear.streaming import windows
     data = os.path.join(scratch, "data")
     raw = spark.read.schema(ENGINE_READINGS).parquet(f"{small}/engine_readings.parquet")

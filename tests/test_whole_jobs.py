@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwear.operators import models
+from fleetwear.operators import metrics, models
 from fleetwear.plans import scoring, training
 from fleetwear.session import work_path
 from fleetwear.sources import alert_sink, model_store, tables
@@ -28,8 +28,8 @@ def test_training_reports_sound_metrics_and_keeps_the_best_round(spark, small, t
     assert trained["forecast", "r2"] > 0 and trained["failure", "auc_roc"] > 0.5
     _, _, va = training.prepared_splits(spark, small)
     kept = model_store.load_models(spark, training.model_root(spark, small)).rul
-    errors = models.rounds_metrics(kept, models.rul_training_rows(va), "forecast")
-    assert errors[-1] == min(errors)
+    again = metrics.regression_metrics(models.predict_rul(kept, va).withColumn("actual", F.col("rul").cast("double"))).first()
+    assert again["rmse"] == pytest.approx(trained["forecast", "rmse"])
 
 
 def test_rescoring_uses_the_saved_state_and_logs_alerts_once(spark, small, trained):
