@@ -147,12 +147,15 @@ def fit(samples: dict[str, list[str]], characters: int = 30_000, alphabet: int =
 
 
 def fit_on(labelled: DataFrame, rows: int = 150, characters: int = 30_000) -> LanguageModel:
-    """Fits on ``labelled`` (text, lang): of each language, the ``rows`` different texts of at least 40 characters that
-    come first by hash, and no more than ``characters`` characters of them. Rows without text or language are ignored."""
-    texts = labelled.select("text", "lang").filter("lang IS NOT NULL AND length(text) >= 40").withColumn("hash", F.xxhash64("text"))
-    # Copies count once, and only hashes are shuffled to find the first texts.
-    first = texts.select("lang", "hash").distinct().withColumn(
-        "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).filter(F.col("n") <= rows)
+    """Fits on ``labelled`` (text, lang): of each language, the ``rows`` different texts that come first by hash, and no more than
+    ``characters`` characters of them. Texts under 40 characters are taken only where a language has too few longer ones. Rows
+    without text or language are ignored."""
+    texts = labelled.select("text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    # Copies count once, and only hashes are shuffled to find the first texts, in parts before the whole of a language.
+    first = texts.select("lang", "hash", (F.length("text") < 40).alias("short")).distinct()
+    for keys in (["lang", F.expr("pmod(hash, 64)")], ["lang"]):
+        first = first.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("short", "hash"))).filter(F.col("n") <= rows)
+    first = first.drop("short")
     sample = texts.join(F.broadcast(first), ["lang", "hash"]).groupBy("lang", "n").agg(
         F.min(F.substring("text", 1, characters)).alias("text"))
     samples: dict[str, list[str]] = {}

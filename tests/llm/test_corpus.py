@@ -230,8 +230,24 @@ def test_mixture_reaches_its_targets(docs, none):
     for rows in by_source.values():
         taken = sum(r["mix_size"] * len(r["mix_places"]) for r in rows)
         assert abs(taken - rows[0]["mix_target"]) <= max(r["mix_size"] for r in rows)
-    assert mixing.training_order(mixing.mix(docs)).columns == docs.columns
-    assert mixing.mix(none).count() == 0
+    assert mixing.training_order(docs).columns == docs.columns
+    assert mixing.mix(none).count() == mixing.training_order(none).count() == 0
+
+
+def test_mixture_with_a_source_without_words_and_clashing_columns(spark):
+    rows = [(k, " ".join(["w"] * (k % 40 + 1)), "ab"[k % 2], k, "x") for k in range(3000)] + [(5000, None, "c", 1, "x"), (5001, " ", "c", 1, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_note long, place string")
+    got = mixing.mix(docs).collect()
+    assert len(got) == len(rows) and {len(r["mix_places"]) for r in got if r["source"] == "c"} == {0}
+    for source in "ab":
+        own = [r for r in got if r["source"] == source]
+        assert abs(sum(r["mix_size"] * len(r["mix_places"]) for r in own) - own[0]["mix_target"]) <= 40
+        # The place follows from the words taken before: the middle of training has had about its share of them.
+        done = sum(r["mix_size"] for r in own for t in r["mix_places"] if t < 0.5) / own[0]["mix_target"]
+        assert done == pytest.approx(0.5 - 0.25 * {"a": -0.5, "b": 0.0}[source], abs=0.03)
+    ordered = mixing.training_order(docs)
+    assert ordered.columns == docs.columns and ordered.filter("mix_note <> doc_id").count() == 0
+    assert ordered.count() == sum(len(r["mix_places"]) for r in got)
 
 
 def test_targets_reshare_what_a_small_source_cannot_take():
@@ -324,3 +340,13 @@ def test_pipeline_stages_keep_the_columns(spark, docs, none):
             now = apply(spark, now, "")
             assert now.columns == docs.columns, name
         assert (pipeline.STAGES[-1][1](spark, now, "").count() > 0) == (start is docs)
+
+
+def test_languages_are_learnt_from_short_texts_where_there_are_no_others(spark):
+    lines = {"en": ["the house is old", "where is the road", "they went home", "this is that"],
+             "de": ["das haus ist alt", "wo ist die strasse", "sie gingen heim", "dies ist das"]}
+    long = " ".join(["je ne sais pas où est la maison du vieux roi"] * 3)
+    rows = [(k, t, lang) for lang, texts in lines.items() for k, t in enumerate(texts)] + [(9, long, "fr"), (10, "", "fr"), (11, None, "fr")]
+    model = language.fit_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["de", "en", "fr"]
+    assert model.predict(["the road is old", "die strasse ist alt", "la maison du roi", "12"])[0] == ["en", "de", "fr", "und"]
