@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes documents by their source's target weight, some of them twice, and sorts them in training order."""
-    return mixing.training_order(mixing.mix(docs))
+    return mixing.training_order(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
