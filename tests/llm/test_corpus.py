@@ -52,7 +52,7 @@ def _rows(df):
 
 def test_piece_encoder_equals_whole_encoding():
     rng = random.Random(3)
-    parts = ["a", "Bc", " ", "  ", "\n", "'s", "é", "́", "12", ".", "$$", "中", "😀", " ", "<|endoftext|>", "_"]
+    parts = ["a", "Bc", " ", "  ", "\n", "'s", "é", "́", "12", ".", "$$", "中", "😀", " ", "<|endoftext|>", "_", "DENİZİ", "\t", "ß"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)] + [None]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         enc = encoder.PieceEncoder(_path(name), keep=500)
