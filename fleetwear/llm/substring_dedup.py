@@ -1,4 +1,4 @@
-"""Removal of passages that occur more than once in a corpus, found by prefix-partitioned suffix trees.
+"""Removal of passages that occur more than once in a corpus, found by comparing suffixes that start with the same phrase.
 
 A window is a fixed number of consecutive words. Each window is filed under the suffix that starts at its anchor, the
 phrase in it with the smallest hash; equal windows have equal anchors, and the ten to thirty windows around one anchor
@@ -6,8 +6,8 @@ travel together as one segment. The suffixes are split by prefix:
 
 1. Anchors that occur once cannot hold a repeat and are dropped, before any text moves.
 2. Other suffixes are grouped by their first PHRASE words, and the groups are dealt into memory-sized bins. In each bin the
-   subtree is built by prefix doubling: two windows reach the same node at window depth if they are equal, and a node
-   with several leaves is a repeat.
+   suffixes are ranked by prefix doubling, up to the length of a window: two windows have the same rank, or node, if they
+   are equal, and a node with several leaves is a repeat. No whole suffix tree is built.
 3. A prefix that too many different segments share is extended to the full window; such a node only needs counting.
 
 Equal segments are one leaf with a count, so a passage copied a million times costs no more than one copied twice.
