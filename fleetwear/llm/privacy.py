@@ -62,23 +62,29 @@ KINDS = (
 )
 LEAST_SCORE = 0.5
 CONTEXT = 40  # characters before a match that are searched for its words
+LEADS = 15  # matches whose texts, of three characters or more with what lies between them, surely fill the context
+BLOCK = 128
 
 
 def _spans(kind: Kind, text: str) -> str:
-    found = f"""aggregate(sequence(0, size(matches) - 1), struct(0L AS at, '' AS before, CAST(array() AS
-        array<struct<kind: string, start: bigint, end: bigint, score: double>>) AS found), (s, i) -> struct(
-            s.at + length(between[i]) + length(matches[i]) AS at,
-            right(concat(s.before, between[i], matches[i]), {CONTEXT}) AS before,
-            concat(s.found, transform(filter(array(matches[i]), m -> {kind.check}), m -> struct('{kind.name}' AS kind,
-                s.at + length(between[i]) AS start, s.at + length(between[i]) + length(m) AS end,
-                {kind.score}D + if(lower(right(concat(s.before, between[i]), {CONTEXT})) RLIKE '{kind.words}', 0.3D, 0D) AS score)))
-            AS found), s -> s.found)"""
-    # A one-element array gives an expression that is used several times a name.
-    located = f"""transform(array(struct(regexp_extract_all({text}, r'{kind.pattern}', 0) AS a)), x -> if(size(x.a) = 0, NULL,
-        transform(array(struct(x.a AS matches, split({text}, r'{kind.pattern}', -1) AS between)), y -> {
-            found.replace("matches", "y.matches").replace("between[", "y.between[")})[0]))[0]"""
-    needed = f"contains({text}, '{kind.needs}')" if kind.needs else "true"
-    return f"if({needed}, {located}, NULL)"
+    """SQL for the spans of one kind. ``let`` gives an expression that is used several times a name."""
+    def let(name: str, value: str, body: str) -> str:
+        return f"transform(array({value}), {name} -> {body})[0]"
+
+    # Running sums in blocks: a list that grows item by item is copied each time, which a long list cannot afford.
+    sums = "aggregate({}, array(0L), (s, n) -> concat(s, array(element_at(s, -1) + n)))".format
+    blocks = f"transform(sequence(0, size(found) - 1, {BLOCK}), b -> {sums(f'slice(lengths, b + 1, {BLOCK})')})"
+    ends = f"transform(found, (m, i) -> bases[i div {BLOCK}] + blocks[i div {BLOCK}][i % {BLOCK} + 1])"
+    before = f"right(array_join(slice(leads, greatest(i + 2 - {LEADS}, 1), least(i + 1, {LEADS})), ''), {CONTEXT})"
+    span = f"""struct('{kind.name}' AS kind, ends[i] - length(m) AS start, ends[i] AS end,
+        {kind.score}D + if(lower({before}) RLIKE '{kind.words}', 0.3D, 0D) AS score)"""
+    spans = f"filter(transform(found, (m, i) -> if({kind.check}, {span}, NULL)), x -> x IS NOT NULL)"
+    located = let("between", f"split({text}, r'{kind.pattern}', -1)", let(
+        "lengths", "transform(found, (m, i) -> bigint(length(between[i]) + length(m)))", let(
+            "leads", f"transform(between, (t, i) -> right(concat(coalesce(get(found, i - 1), ''), t), {CONTEXT}))", let(
+                "blocks", blocks, let("bases", sums("transform(blocks, b -> element_at(b, -1))"), let("ends", ends, spans))))))
+    matched = let("found", f"regexp_extract_all({text}, r'{kind.pattern}', 0)", f"if(size(found) = 0, NULL, {located})")
+    return f"if({f"contains({text}, '{kind.needs}')" if kind.needs else 'true'}, {matched}, NULL)"
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> Column:
