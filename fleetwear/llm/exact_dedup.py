@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.llm.staging import id_for_python, id_from_python, stage
@@ -24,12 +24,12 @@ LEAD = 24
 RUN = "run_keep_id long, run_size long, run_sha256 string, run_first boolean, run_at long, run_border boolean"
 
 
-def _sorted(docs: DataFrame, keep_largest: bool) -> DataFrame:
-    """Rows with ``run_text`` (null as empty) and ``run_id``, equal texts adjacent and their preferred id first."""
+def _sorted(docs: DataFrame, keep_largest: bool, *columns: Column) -> DataFrame:
+    """``run_text`` (null as empty), ``run_id`` and ``columns``, equal texts adjacent and their preferred id first."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     order = F.col("run_id").desc() if keep_largest else F.nullif("run_id", F.lit(-(1 << 63))).asc_nulls_last()
-    keyed = docs.withColumns({"run_text": text, "run_id": id_for_python(), "run_lead": F.substring(text, 1, LEAD),
-                              "run_hash": F.xxhash64(text)})
+    keyed = docs.select(*columns, text.alias("run_text"), id_for_python().alias("run_id"),
+                        F.substring(text, 1, LEAD).alias("run_lead"), F.xxhash64(text).alias("run_hash"))
     return keyed.repartitionByRange("run_lead", "run_hash", order).sortWithinPartitions(
         "run_lead", "run_hash", "run_text", order).drop("run_lead", "run_hash")
 
@@ -92,7 +92,7 @@ def exact_groups(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
     text_sha256. A null text counts as empty; a null id is kept only where a group has no other; of repeated rows
     with the kept id one is marked kept. Other columns are ignored; an empty table gives no rows.
     """
-    runs = stage(_sorted(docs.select("doc_id", "text"), keep_largest).select("run_id", "run_text").mapInArrow(
+    runs = stage(_sorted(docs, keep_largest).select("run_id", "run_text").mapInArrow(
         _label_rows, f"doc_id long, {RUN}"), "runs")
     # At most two runs of a range touch its borders, so this table has no more rows than twice the ranges.
     cut = runs.filter("run_border AND run_first").groupBy("run_sha256").agg(
@@ -108,7 +108,6 @@ def exact_groups(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
     """The kept document of every group of identical texts, with all columns of ``docs`` (same rules as above)."""
-    columns = docs.columns
 
     def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, count = TaskContext.get().partitionId() << 33, 0
@@ -118,14 +117,14 @@ def drop_exact_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
                 yield out.append_column("run_at", pa.array(start + count + np.arange(len(heads))))
                 count += len(heads)
 
-    ordered = _sorted(docs, keep_largest)
+    ordered = _sorted(docs, keep_largest, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     out = ordered.drop("run_text", "run_id").withColumn("run_at", F.lit(0).cast("long")).schema
     firsts = stage(ordered.mapInArrow(first_rows, out), "firsts")
-    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    digest = F.sha2(F.coalesce(F.col("doc.text").cast("string"), F.lit("")), 256)
     ranges = firsts.groupBy(F.shiftright("run_at", 33)).agg(F.min("run_at").alias("a"), F.max("run_at").alias("b"))
     borders = ranges.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("run_at"))
     # Only a range's first and last text can continue elsewhere: two rows per range, small enough to broadcast.
     again = firsts.join(F.broadcast(borders), "run_at").select("run_at", digest.alias("d")).groupBy("d").agg(
         F.min("run_at").alias("first_at"), F.collect_list("run_at").alias("all")).select(
         F.explode(F.array_except("all", F.array("first_at"))).alias("run_at"))
-    return firsts.join(F.broadcast(again), "run_at", "left_anti").select(columns)
+    return firsts.join(F.broadcast(again), "run_at", "left_anti").select("doc.*")

@@ -98,8 +98,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The document with the smallest doc_id of each such group, with all columns of ``docs``; one of repeated rows."""
-    rows = stage(docs.withColumns({"print": fingerprint(F.col("text"), shingle),
-                                   "row": F.monotonically_increasing_id()}), "rows")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("id"), "row")
+    rows = stage(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), fingerprint(
+        F.col("text"), shingle).alias("print"), F.monotonically_increasing_id().alias("row")), "rows")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").cast("long").alias("id"), "row")
     groups = _groups(rows.select("print", order.alias("order")), distance, "order")
-    return rows.join(groups.select(F.col("least.row").alias("row")).distinct(), "row", "left_semi").select(docs.columns)
+    return rows.join(groups.select(F.col("least.row").alias("row")).distinct(), "row", "left_semi").select("doc.*")

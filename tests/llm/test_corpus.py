@@ -250,6 +250,17 @@ def test_mixture_with_a_source_without_words_and_clashing_columns(spark):
     assert ordered.count() == sum(len(r["mix_places"]) for r in got)
 
 
+def test_dropping_copies_keeps_columns_with_clashing_names(spark):
+    schema = "doc_id long, text string, row long, print string, doc string, run_text string, run_id long, run_at long"
+    rows = [(k, f"some words of text {k % 20}", k + 7, f"p{k}", f"d{k}", f"r{k}", -k, k) for k in range(60)]
+    docs = spark.createDataFrame(rows, schema).repartition(4)
+    for drop in (exact_dedup.drop_exact_copies, simhash.drop_near_duplicates):
+        kept = drop(docs)
+        assert kept.columns == docs.columns
+        got = [tuple(r) for r in kept.collect()]
+        assert got and set(got) <= set(rows) and all(r[0] < 20 for r in got)
+
+
 def test_targets_reshare_what_a_small_source_cannot_take():
     assert mixing.targets([100, 100, 100], [5, 2, 1], 1.5, 2) == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixing.targets([10, 0], [1, 1], 1.5, 2) == [15, 0]
@@ -274,6 +285,27 @@ def _found(spark, text):
     return [(x["kind"], text[x["start"]:x["end"]]) for x in row["f"]]
 
 
+def test_base_spans_equal_a_plain_search(spark):
+    # Random made-up text; enough matches in one text that their places are summed up over several blocks.
+    rng = random.Random(11)
+    parts = ["a.b@c.de", "x@y", "@", "10.0.0.1", "1.2.3.999", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (132) 555-1352", "+49 30",
+             " ", " ", "é", "😀", ".", "-", "7", "call "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(300)] + ["".join(rng.choices(parts, k=9000))]
+
+    def luhn(m):
+        digits = [int(d) for d in re.sub("[^0-9]", "", m)][::-1]
+        return 13 <= len(digits) <= 19 and sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
+
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
+             "card": (r"[0-9]([\x20-]?[0-9])+", luhn),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in privacy.personal_data_report(rows).collect():
+        want = [f"{k}:{m.start()}:{m.end()}" for k, (p, ok) in kinds.items() for m in re.finditer(p, texts[r["doc_id"]]) if ok(m[0])]
+        assert r["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest(), texts[r["doc_id"]]
+
+
 def test_one_context_word_serves_a_list_of_numbers(spark):
     # Made-up numbers.
     assert _found(spark, "Call 555-123-4567 or 555-987-6543") == [("local_phone", "555-123-4567"), ("local_phone", "555-987-6543")]
@@ -291,13 +323,49 @@ def test_account_numbers_end_before_the_next_word(spark):
 
 def test_license_notices(spark, none):
     filler = " ".join(f"q{k}" for k in range(333))
-    rows = [(1, f"{filler} {licenses.NOTICES['MIT-full']} {filler}"), (2, "released under the mit license"), (3, filler),
-            (4, None), (4, ""), (None, licenses.NOTICES["GPL-3.0"])]
-    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["license"]) for r in got} == {(1, "MIT-full"), (2, "MIT"), (None, "GPL-3.0")}
+    texts = {
+        f"{filler} {licenses.PASSAGES[0][1]} {filler}": {"MIT"}, "released under the mit license": {"MIT"}, filler: set(), "": set(),
+        "This project is licensed under the terms of the MIT license.": {"MIT"}, "Licensed under the MIT License.": {"MIT"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        f"{filler} licensed under the GNU Lesser General Public License, version 2.1 {filler}": {"LGPL-2.1"},
+        "// SPDX-License-Identifier: MIT\nint main() {}": {"MIT"}, "# SPDX-License-Identifier: GPL-2.0-or-later\n": {"GPL-2.0"},
+        "Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"}, "The house rules were published under the old regime of 1999.": set(),
+        " * under the terms of the GNU Affero General Public License as published by\n * the Free Software Foundation, either "
+        "version 3 of the\n * License, or (at your option) any later version.": {"AGPL-3.0"}}
+    rows = [*enumerate(texts), (None, "released under the MIT License"), (99, None), (0, list(texts)[0])]
+    got = {}
+    for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r["doc_id"], []).append(r["license"])
+    assert got.pop(None) == ["MIT"]
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in enumerate(texts.values()) if v}
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_licenses_equal_plain_containment(spark):
+    rng = random.Random(5)
+    words = lambda text: re.findall(r"[^\W_]+", text.lower())
+    known = [(name, text) for name, text in licenses.PASSAGES]
+    texts = []
+    for _ in range(120):  # passages with some words lost, among other words
+        lost = rng.choice([0, 0.01, 0.03, 0.1])
+        kept = [w for w in words(rng.choice(known)[1]) if rng.random() >= lost]
+        texts.append(" ".join([*(f"x{rng.random()}" for _ in range(rng.randint(0, 50))), *kept, *(f"y{k}" for k in range(rng.randint(0, 50)))]))
+    cut = lambda w: [tuple(w[i:i + 5]) for i in range(len(w) - 4)]
+    want = set()
+    for k, text in enumerate(texts):
+        have = cut(words(text))
+        for name, passage in known:
+            own = set(cut(words(passage)))
+            span = 2 * 2 ** (len(own) - 1).bit_length()
+            for at in range(0, len(have), span // 2):
+                part = own & set(have[at:at + span])
+                if len(part) >= 0.8 * len(own) and not any(re.search("[0-9]|gnu", "".join(s)) for s in own - part):
+                    want.add((k, name))
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known).collect()
+    assert {(r["doc_id"], r["license"]) for r in got} == want and len(want) > 60
+
+
 def test_vector_groups(spark, monkeypatch):
     monkeypatch.setattr(vector_forest, "LEAF", 60)
     rng = np.random.default_rng(4)
