@@ -102,31 +102,33 @@ def boost(task: str, train: DataFrame, validation: DataFrame | None = None, mani
     rows = start(train, settings.positive_weight)
     judged = None if validation is None else start(validation, 1.0)
     forests, steps, metrics, best = [], [], [], 0
-    while len(forests) < max_rounds and (judged is None or len(forests) - best < patience):
-        forest = RandomForestRegressor(
-            featuresCol="features_vec", labelCol="gap", weightCol="pull", predictionCol="step", numTrees=settings.trees,
-            maxDepth=settings.max_depth, minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
-            featureSubsetStrategy=settings.feature_subset, bootstrap=settings.trees > 1, maxMemoryInMB=1024,
-            seed=settings.seed + len(forests)).fit(_open_part(rows, task))
-        forests.append(forest)
-        steps.append(min(1.0, settings.trees * settings.step_size) if len(forests) > 1 else 1.0)
-
-        def further(before: DataFrame) -> DataFrame:
-            total = F.col("total") + steps[-1] * F.col("step")
-            after = forest.transform(before).select("features_vec", "label", "weight", total.alias("total"))
-            after = after.checkpoint() if len(forests) % CUT == 0 else after.persist()
-            after.count()  # held before the rows that it comes from are let go
-            before.unpersist()
-            return after
-
-        rows = further(rows)
-        if judged is None:
-            best = len(forests)
-            continue
-        judged = further(judged)
-        metrics.append(_metric(judged, task))
-        if metrics[-1] < min(metrics[:-1], default=float("inf")):
-            best = len(forests)
-    for held in filter(None, (rows, judged)):
-        held.unpersist()
+    try:
+        while len(forests) < max_rounds and (judged is None or len(forests) - best < patience):
+            forest = RandomForestRegressor(
+                featuresCol="features_vec", labelCol="gap", weightCol="pull", predictionCol="step", numTrees=settings.trees,
+                maxDepth=settings.max_depth, minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins,
+                featureSubsetStrategy=settings.feature_subset, bootstrap=settings.trees > 1, maxMemoryInMB=1024,
+                seed=settings.seed + len(forests)).fit(_open_part(rows, task))
+            forests.append(forest)
+            steps.append(min(1.0, settings.trees * settings.step_size) if len(forests) > 1 else 1.0)
+
+            def further(before: DataFrame) -> DataFrame:
+                total = F.col("total") + steps[-1] * F.col("step")
+                after = forest.transform(before).select("features_vec", "label", "weight", total.alias("total"))
+                after = after.checkpoint() if len(forests) % CUT == 0 else after.persist()
+                after.count()  # held before the rows that it comes from are let go
+                before.unpersist()
+                return after
+
+            rows = further(rows)
+            if judged is None:
+                best = len(forests)
+                continue
+            judged = further(judged)
+            metrics.append(_metric(judged, task))
+            if metrics[-1] < min(metrics[:-1], default=float("inf")):
+                best = len(forests)
+    finally:  # also when the fit is cancelled
+        for held in filter(None, (rows, judged)):
+            held.unpersist()
     return Boosted(PipelineModel([assembler, _ensemble(forests[:best], steps[:best], task, settings)]), best, metrics)

@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwear.operators import features as fe
-from fleetwear.operators import boosting, metrics, models, split
+from fleetwear.operators import bakeoff, boosting, metrics, models, split
 from fleetwear.operators.quality import current_readings
 from fleetwear.plans import training
 from fleetwear.schema import feature_manifest
@@ -101,3 +102,42 @@ def test_the_best_round_of_a_search_is_kept(spark, small):
     kept = model_store.load_models(spark, work_path(spark, small, "models_best"))
     assert kept.rul.stages[-1].getNumTrees == 3 * found["forecast"]["best_round"]
     assert kept.failure.stages[-1].getNumTrees == 3 * found["failure"]["best_round"]
+
+
+FEW = ["cycle_norm", "s11", "s4"]
+
+
+def test_every_family_is_compared_with_the_same_metrics(spark, fleet):
+    rows = bakeoff.bakeoff(*fleet, manifest=FEW, settings=SETTINGS)
+    by_family = {}
+    for task, family, metric, value in rows:
+        by_family.setdefault((task, family), {})[metric] = value
+    assert list(by_family) == [(task, family) for task, families in bakeoff.FAMILIES.items() for family in families]
+    own = boosting.boost("forecast", *fleet, manifest=FEW, settings=SETTINGS)
+    assert by_family["forecast", "gbt"]["rmse"] == pytest.approx(own.best_metric)
+    for (task, _), values in by_family.items():
+        assert values["training_time_seconds"] > 0
+        assert 0 <= values["rmse"] < 125 if task == "forecast" else 0.5 < values["auc_roc"] <= 1
+
+
+def test_work_over_its_time_is_cancelled_alone(spark):
+    slow = F.udf(lambda x: time.sleep(60) or x, "long")
+    start = time.monotonic()
+    assert bakeoff.within(spark, 2, lambda: spark.range(8).select(slow("id").alias("x")).agg(F.sum("x")).first()) is None
+    assert time.monotonic() - start < 30
+    assert bakeoff.within(spark, 60, lambda: spark.range(8).count()) == 8
+    with pytest.raises(ZeroDivisionError):
+        bakeoff.within(spark, 60, lambda: 1 // 0)
+
+
+def test_a_task_without_time_has_no_results(spark, fleet):
+    assert bakeoff.bakeoff(*fleet, budget_seconds=0, manifest=FEW, settings=SETTINGS) == []
+
+
+def test_the_stack_is_about_as_good_as_its_best_member(spark, fleet):
+    got = {(task, family): value for task, family, metric, value in bakeoff.stacked_ensemble(*fleet, k=2, manifest=FEW, settings=SETTINGS)
+           if metric in ("rmse", "auc_roc")}
+    for task, families in bakeoff.STACKED.items():
+        assert {f for t, f in got if t == task} == {*families, "ensemble"}
+    assert got["forecast", "ensemble"] < 1.3 * min(got["forecast", f] for f in bakeoff.STACKED["forecast"])
+    assert got["failure", "ensemble"] > 0.8
