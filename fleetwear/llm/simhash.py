@@ -72,7 +72,8 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     homes = filed.select(F.col("print").alias("a"), "side", F.col("at.home").alias("anchor"))
     copies = filed.select(F.col("print").alias("b"), "side", F.explode("at.near").alias("anchor"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return homes.join(copies, ["side", "anchor"]).filter(apart.between(1, distance)).select("a", "b")
+    # Spark takes the copies to be as small as the file that they come from and would send them all to every executor.
+    return homes.join(copies.hint("merge"), ["side", "anchor"]).filter(apart.between(1, distance)).select("a", "b")
 
 
 def _groups(printed: DataFrame, distance: int, order: str) -> DataFrame:

@@ -9,12 +9,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetwear.llm import (encoder, exact_dedup, language, licenses, mixing, packing, privacy, simhash, substring_dedup,
                            token_files, vector_forest)
 from fleetwear.llm.components import components
-from fleetwear.llm.staging import fresh_path
+from fleetwear.llm.staging import fresh_path, stage
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 #: Extra columns with names that operators use themselves.
@@ -173,6 +174,16 @@ def test_fingerprint_links_are_complete(spark):
     assert {(min(r), max(r)) for r in simhash.links(frame, 3).collect()} == want
 
 
+def _joins_that_gather_a_table(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+
+
+def test_copies_of_fingerprints_are_never_gathered_in_one_place(spark):
+    """The table is small enough to be sent around, but not the 17 copies that each fingerprint gets."""
+    prints = stage(spark.range(1000).select(F.xxhash64("id").alias("print")), "prints")
+    assert _joins_that_gather_a_table(simhash.links(prints, 2)) == 0
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)] + [(200, 200), (300, 299)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long").repartition(7)).collect()))
