@@ -80,9 +80,10 @@ def _groups(printed: DataFrame, distance: int, order: str) -> DataFrame:
     """For each distinct fingerprint in ``printed``, the least ``order`` value of its component (nulls last)."""
     own = stage(printed.groupBy("print").agg(F.min(order).alias("least")), "prints")
     linked = components(links(own.select("print"), distance)).withColumnRenamed("node", "print")
-    whole = own.join(linked, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    # Both sides of these joins have a row per fingerprint and grow with the documents: merged, they never pass through the driver.
+    whole = own.join(linked.hint("merge"), "print", "left").withColumn("component", F.coalesce("component", "print"))
     least = whole.groupBy("component").agg(F.min("least").alias("least"))
-    return stage(whole.select("print", "component").join(least, "component").select("print", "least"), "groups")
+    return stage(whole.select("print", "component").join(least.hint("merge"), "component").select("print", "least"), "groups")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -93,7 +94,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     name a group only where it has no other; repeated rows all appear; other columns are ignored.
     """
     printed = stage(docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), shingle).alias("print")), "docs")
-    return printed.join(_groups(printed, distance, "doc_id"), "print").select(
+    return printed.join(_groups(printed, distance, "doc_id").hint("merge"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id"))
 
 

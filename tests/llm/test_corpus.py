@@ -184,6 +184,10 @@ def test_copies_of_fingerprints_are_never_gathered_in_one_place(spark):
     assert _joins_that_gather_a_table(simhash.links(prints, 2)) == 0
 
 
+def test_groups_of_fingerprints_are_never_gathered_in_one_place(docs):
+    assert _joins_that_gather_a_table(simhash.near_duplicates(docs)) == 0
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)] + [(200, 200), (300, 299)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long").repartition(7)).collect()))
