@@ -1,5 +1,6 @@
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -96,6 +97,24 @@ def test_boosting_stops_and_keeps_the_best_round(spark, fleet, scratch):
     assert loss == pytest.approx(kept["failure"].best_metric, rel=1e-6)
 
 
+@pytest.mark.parametrize("task", ["forecast", "failure"])
+def test_boosting_copies_its_rows_only_for_rounds_to_come(spark, fleet, monkeypatch, task):
+    """Held rows are as large as the feature table. Holding them in between changes nothing in the model."""
+    def copies():
+        cached = spark.sparkContext._jsc.getPersistentRDDs().keySet()
+        return {*Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("**/rdd-*"), *cached}
+
+    tr, va = fleet
+    assert tr.count() and va.count()  # cached from here on
+    before = copies()
+    monkeypatch.setattr(boosting, "CUT", 3)
+    plain = boosting.boost(task, tr, va, settings=SETTINGS)
+    assert not copies() - before
+    monkeypatch.setattr(boosting, "CUT", 2)
+    held = boosting.boost(task, tr, va, settings=SETTINGS)
+    assert held.metrics == plain.metrics and len(held.metrics) == 3
+
+
 def test_the_best_round_of_a_search_is_kept(spark, small):
     found = {r["task"]: r for r in training.best_iteration(
         spark, small, max_rounds=4, patience=2, settings=models.BoostSettings(max_depth=3, trees=3)).collect()}
