@@ -13,14 +13,15 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwear.llm.encoder import encoder
-from fleetwear.llm.staging import id_for_python, id_from_python, stage
+from fleetwear.llm.staging import in_slices, stage
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_TYPES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
 SLOTS = "length long, first long, last long, sequence long, each long, place long"
 CELL = 1000  # pieces numbered together by one window
 
@@ -28,19 +29,18 @@ CELL = 1000  # pieces numbered together by one window
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Token pieces of each document: its ids, then ``end_id``, cut from the end so that only the first is short."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                          for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES.values())], list(PIECE_TYPES))
 
-    cut_up = docs.select(id_for_python(), F.col("text").cast("string")).mapInPandas(cut, PIECES)
-    return cut_up.withColumn("doc_id", id_from_python())
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 
 def best_fit_slots(counts: dict[int, int], capacity: int, max_documents: int | None = None,

@@ -12,12 +12,12 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.llm.encoder import IdTable
-from fleetwear.llm.staging import id_for_python, id_from_python
+from fleetwear.llm.staging import SLICE, in_slices
 
 MARK = "▁"
 CHUNK = re.compile(" +[^ ]*")
@@ -31,7 +31,7 @@ class ChunkEncoder:
     marker behind another character. With any other model, whole texts are segmented.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 200_000):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
@@ -93,24 +93,28 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     columns are ignored; an empty table gives no rows.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(model)
         end = np.array([enc.model.eos_id()], np.int32)
-        for batch in batches:
-            ids = [np.concatenate([i.astype(np.int32), end]) for i in enc.encode(batch["text"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
+        for batch in in_slices(batches):
+            ids = [np.concatenate([i.astype(np.int32), end]) for i in enc.encode(batch["text"].to_pylist())]
+            starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(starts, np.concatenate(ids))], ["doc_id", "ids"])
 
-    return docs.select(id_for_python(), F.col("text").cast("string")).mapInPandas(run, "doc_id long, ids array<int>").withColumn(
-        "doc_id", id_from_python())
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, what the ids stand for. Control ids such as the end give no text; null ids
     count as none. The text equals the one that was encoded but for markers in it, which come back as spaces."""
 
-    @F.pandas_udf("string")
-    def text_of(ids: pd.Series) -> pd.Series:
-        sp = encoder(model).model
-        return pd.Series([sp.decode(i.tolist()) if i is not None and len(i) else "" for i in ids], dtype=object)
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        sp, parts = encoder(model).model, []
+        for at in range(0, len(ids), SLICE):
+            part = ids.slice(at, SLICE).fill_null([])
+            starts, flat = part.offsets.to_numpy(), part.values.to_numpy()
+            parts.append(pa.array([sp.decode(flat[a:b].tolist()) if b > a else "" for a, b in zip(starts, starts[1:])], pa.string()))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn("text", text_of("ids"))

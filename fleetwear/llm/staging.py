@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from fleetwear.session import shared_dir
 #: Stands for a null id inside Python tasks, where a whole-number column with nulls would turn into floats.
 NULL_ID = -(1 << 63)
 
+SLICE = 1000  # rows whose texts a Python task holds at once
+
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new path below the session's shared folder that no other run uses."""
@@ -39,3 +43,10 @@ def id_for_python(name: str = "doc_id") -> Column:
 
 def id_from_python(name: str = "doc_id") -> Column:
     return F.nullif(F.col(name), F.lit(NULL_ID)).alias(name)
+
+
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time: a whole Arrow batch of texts as Python objects takes over 100 MB in each worker."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
