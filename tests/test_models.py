@@ -115,6 +115,15 @@ def test_boosting_copies_its_rows_only_for_rounds_to_come(spark, fleet, monkeypa
     assert held.metrics == plain.metrics and len(held.metrics) == 3
 
 
+def test_rows_get_their_split_before_they_grow_into_features(spark, small, monkeypatch):
+    written, write = [], training.tables.write_table
+    monkeypatch.setattr(training.tables, "write_table", lambda df, *args, **kwargs: written.append(df) or write(df, *args, **kwargs))
+    both, tr, va = training.prepared_splits(spark, small)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and plan.index("Window") < plan.index("Join")  # the plan begins with its last step
+    assert tr.count() + va.count() == both.count() and tr.join(va, "engine_id").isEmpty()
+
+
 def test_the_best_round_of_a_search_is_kept(spark, small):
     found = {r["task"]: r for r in training.best_iteration(
         spark, small, max_rounds=4, patience=2, settings=models.BoostSettings(max_depth=3, trees=3)).collect()}
