@@ -20,6 +20,8 @@ from fleetwear.schema import FAILURE_HORIZON, KEY, ORDER, RUL_CAP, feature_manif
 from fleetwear.session import work_path
 from fleetwear.sources import model_store, run_log, tables
 
+SIDE_BY_SIDE = 1_000_000  # training rows up to which both models are fitted at once
+
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, data_dir, "models")
@@ -55,6 +57,12 @@ def sized(df: DataFrame, most: int = 8, least_rows: int = 5_000, rows_per_partit
     return df.repartition(parts, KEY, ORDER).sortWithinPartitions(KEY, ORDER).cache()
 
 
+def fits_at_once(tr: DataFrame) -> int:
+    """How many models to fit at once on cached training rows. Boosting runs one short job per tree level; with few rows, a second
+    fit keeps the cores busy. Many rows do so alone, and each fit holds a copy of its own, which would go to disk."""
+    return 2 if tr.count() <= SIDE_BY_SIDE else 1
+
+
 def fit_best_round(task: str, tr: DataFrame, va: DataFrame, settings: models.BoostSettings = models.BoostSettings(),
                    max_rounds: int | None = None, patience: int = 50, horizon: int = FAILURE_HORIZON):
     """(model cut back to its best round, best round, rounds run, best metric) for ``task``, forecast or failure, judged on the
@@ -105,9 +113,8 @@ def train_models(spark: SparkSession, data_dir: str, run_forecast: bool = True,
                                    "failure", "gbt_classifier")]
         return model, rows, log
 
-    # Boosting runs one short job per tree level; fitting both models at once keeps the cores busy.
     parts = [p for p, on in ((forecast_part, run_forecast), (failure_part, run_failure)) if on]
-    with ThreadPoolExecutor(max_workers=max(1, len(parts) if parallel_fits else 1)) as pool:
+    with ThreadPoolExecutor(max_workers=fits_at_once(tr) if parallel_fits else 1) as pool:
         done = [f.result() for f in [pool.submit(p) for p in parts]]
     rul_model = done[0][0] if run_forecast else None
     fail_model = done[-1][0] if run_failure else None
@@ -190,7 +197,7 @@ def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 500, pa
     _, tr, va = prepared_splits(spark, data_dir)
     tr = sized(boosting.assembled(tr))
     va = boosting.assembled(va).cache()
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    with ThreadPoolExecutor(max_workers=fits_at_once(tr)) as pool:
         (rul, *forecast), (fail, *failure) = pool.map(
             lambda task: fit_best_round(task, tr, va, settings, max_rounds, patience), ("forecast", "failure"))
     model_store.save_models(spark, work_path(spark, data_dir, "models_best"), feature_manifest(), rul, fail)

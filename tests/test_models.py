@@ -124,6 +124,13 @@ def test_rows_get_their_split_before_they_grow_into_features(spark, small, monke
     assert tr.count() + va.count() == both.count() and tr.join(va, "engine_id").isEmpty()
 
 
+def test_models_are_fitted_in_turn_on_many_rows(spark, monkeypatch):
+    rows = spark.range(20)
+    assert training.fits_at_once(rows) == 2
+    monkeypatch.setattr(training, "SIDE_BY_SIDE", 19)
+    assert training.fits_at_once(rows) == 1
+
+
 def test_the_best_round_of_a_search_is_kept(spark, small):
     found = {r["task"]: r for r in training.best_iteration(
         spark, small, max_rounds=4, patience=2, settings=models.BoostSettings(max_depth=3, trees=3)).collect()}
