@@ -13,13 +13,15 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPLIT = re.compile(r"(?<=\S)(?= \S)")
 #: A Latin word, perhaps after a line break and before ASCII punctuation other than an apostrophe: the three never share a
 #: token. U+0130 is left out, as its lower case ends in an accent that belongs with the punctuation.
 PARTS = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)((?:[!-&(-/:-@\[-`{-~]\S*)?)")
 TOGETHER = 2_000  # words of letters encoded as one text
-ROUND = 1_000_000  # characters whose words are looked up together
+ROUND = 4_000_000  # characters whose words are looked up together, each distinct one once
 
 
 class IdTable:
@@ -59,8 +61,11 @@ class IdTable:
 
     def texts(self, pieces: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text from its pieces, all of them known."""
-        at = self.find(list(chain.from_iterable(pieces)))
-        ends = np.cumsum(np.concatenate([[0], self.sizes[at]]), dtype=np.int64)[np.cumsum(list(map(len, pieces)))]
+        return self.cut(self.find(list(chain.from_iterable(pieces))), list(map(len, pieces)))
+
+    def cut(self, at: np.ndarray, counts: Iterable[int]) -> list[np.ndarray]:
+        """The ids of texts that consist of ``counts`` pieces each, numbered ``at`` in a row."""
+        ends = np.cumsum(np.concatenate([[0], self.sizes[at]]), dtype=np.int64)[np.cumsum(counts)]
         return np.split(self.gather(at).astype(np.uint32), ends[:-1])
 
 
@@ -124,18 +129,26 @@ class PieceEncoder:
     def _round(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.table.known) > self.keep:
             self.table = self._empty()
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        for words in split:
-            words[0] = " " + words[0]
-        new = set(chain.from_iterable(split)).difference(self.table.known)
-        odd = {w for w in new if w[-1:].isspace() or not w} | {" "}
-        if len(odd) > 1 or any(words[0] == " " for words in split):  # white space next to a cut
-            for k, words in enumerate(split):
-                if not odd.isdisjoint(words):
-                    split[k] = [" " + piece for piece in SPLIT.split(texts[k])]
-            new = set(chain.from_iterable(split)).difference(self.table.known)
-        self._learn(new)
-        return self.table.texts(split)
+        column = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n"), " ")
+        coded, offsets = column.flatten().dictionary_encode(), column.offsets.to_numpy()
+        words, own = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        firsts = [" " + words[k] for k in own[offsets[:-1]]]
+        # Texts with white space next to a cut are split anew.
+        loose = np.fromiter((w[-1:].isspace() or not w for w in words), bool, len(words))
+        again = np.flatnonzero(np.maximum.reduceat(loose[own], offsets[:-1]))
+        anew = [[" " + piece for piece in SPLIT.split(texts[k])] for k in again]
+        names = [w for w, odd in zip(words, loose) if not odd]
+        kept = [name for k, name in enumerate(firsts) if not loose[own[offsets[k]]]]
+        self._learn(set(chain(names, kept, *anew)).difference(self.table.known))
+        places = np.zeros(len(words), np.int32)
+        places[~loose] = self.table.find(names)
+        at = places[own]
+        for k, name in enumerate(firsts):
+            at[offsets[k]] = self.table.known.get(name, 0)
+        ids = self.table.cut(at, np.diff(offsets))
+        for k, pieces in zip(again, anew):
+            ids[k] = self.table.cut(self.table.find(pieces), [len(pieces)])[0]
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text (unsigned 32-bit), equal to encoding it whole without special tokens; null counts as empty."""
