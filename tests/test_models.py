@@ -124,6 +124,20 @@ def test_rows_get_their_split_before_they_grow_into_features(spark, small, monke
     assert tr.count() + va.count() == both.count() and tr.join(va, "engine_id").isEmpty()
 
 
+def test_written_features_leave_no_shuffle_files_behind(spark, small):
+    """They would add to those of training and of the queries that use the models."""
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return {f for f in files.split() if "shuffle_" in f}
+
+    before = shuffled()
+    rows = training.prepared_splits(spark, small)
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before and not rows[0].isEmpty()
+
+
 def test_models_are_fitted_in_turn_on_many_rows(spark, monkeypatch):
     rows = spark.range(20)
     assert training.fits_at_once(rows) == 2
