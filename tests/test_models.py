@@ -115,6 +115,16 @@ def test_boosting_copies_its_rows_only_for_rounds_to_come(spark, fleet, monkeypa
     assert held.metrics == plain.metrics and len(held.metrics) == 3
 
 
+@pytest.mark.parametrize("task", ["forecast", "failure"])
+def test_boosting_depends_on_the_rows_alone(spark, fleet, monkeypatch, task):
+    """Neither their partitions nor whether each tree has a task of its own change the model."""
+    tr, va = fleet
+    one = boosting.boost(task, tr.coalesce(1), va, settings=SETTINGS)
+    monkeypatch.setattr(boosting.trees, "FEW", 0)
+    other = boosting.boost(task, tr.repartition(5), va, settings=SETTINGS)
+    assert one.metrics == other.metrics and len(one.metrics) == 3
+
+
 def test_rows_get_their_split_before_they_grow_into_features(spark, small, monkeypatch):
     written, write = [], training.tables.write_table
     monkeypatch.setattr(training.tables, "write_table", lambda df, *args, **kwargs: written.append(df) or write(df, *args, **kwargs))
